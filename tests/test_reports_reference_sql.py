@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.conftest import data_dir
-from viewerlens.plans import reports
+from viewerlens.plans import reports, sessions
 from viewerlens.testing import assert_same_rows, duckdb_frame
 
 CASES = {
@@ -23,6 +23,8 @@ CASES = {
     "language_genre_hours": (reports.language_genre_hours_query, reports.LANGUAGE_GENRE_HOURS_SQL),
     "slot_platform_viewers": (reports.slot_platform_viewers_query, reports.SLOT_PLATFORM_VIEWERS_SQL),
     "peak_viewers": (reports.peak_viewers_query, reports.PEAK_VIEWERS_SQL),
+    "live_sessions": (sessions.live_sessions_query, sessions.LIVE_SESSIONS_SQL),
+    "game_switches": (sessions.game_switches_query, sessions.GAME_SWITCHES_SQL),
 }
 
 SCALES = os.environ.get("VIEWERLENS_TEST_SCALES", "sf0.01,odd").split(",")

@@ -192,7 +192,9 @@ def loyalty_scores(t: SourceTables, s: ScoringSettings) -> DataFrame:
     raw = raw.checkpoint(eager=True)
     edges = tier_edges(raw, "final_loyalty_score", s.tier_quantiles, min_distinct=len(TIER_LABELS))
     tiered = assign_tiers(raw, "final_loyalty_score", edges, "loyalty_category", TIER_LABELS)
-    return tiered.select("name", "loyalty_category", "final_loyalty_score", "mean", "std", "score")
+    # One row per scored name, written once: later plans read it without re-deriving the edges.
+    return (tiered.select("name", "loyalty_category", "final_loyalty_score", "mean", "std", "score")
+            .checkpoint(eager=True))
 
 
 def loyalty_tier_edges(t: SourceTables, s: ScoringSettings) -> DataFrame:
