@@ -23,11 +23,15 @@ def _day() -> F.Column:
     return F.to_date("pulled_at")
 
 
-def sessions_of(peeks: DataFrame, gap_minutes: int) -> DataFrame:
-    """One row per live session: gaps of more than ``gap_minutes`` between instants split sessions."""
-    inst = peeks.groupBy(CH, "pulled_at").agg(
+def instants_of(peeks: DataFrame) -> DataFrame:
+    """Per (channel, instant): rows, viewer sum and count, peak viewers and the set of games."""
+    return peeks.groupBy(CH, "pulled_at").agg(
         F.count(F.lit(1)).alias("samples"), F.sum("viewers").alias("_vs"), F.count("viewers").alias("_vn"),
         F.max("viewers").alias("_peak"), F.collect_set(GM).alias("_games"))
+
+
+def live_sessions_of_instants(inst: DataFrame, gap_minutes: int) -> DataFrame:
+    """Sessions from per-instant figures: gaps of more than ``gap_minutes`` between instants split them."""
     inst = with_gap_sessions(inst, [CH], "pulled_at", gap_minutes * 60, _day(), alias="started_at")
     per = inst.groupBy(CH, "started_at").agg(
         F.max("pulled_at").alias("ended_at"), F.sum("samples").alias("samples"),
@@ -39,6 +43,11 @@ def sessions_of(peeks: DataFrame, gap_minutes: int) -> DataFrame:
                     "peak_viewers", F.coalesce("games", F.lit(0)).alias("games")))
 
 
+def sessions_of(peeks: DataFrame, gap_minutes: int) -> DataFrame:
+    """One row per live session of each channel."""
+    return live_sessions_of_instants(instants_of(peeks), gap_minutes)
+
+
 def live_sessions(t: SourceTables, s: ScoringSettings) -> DataFrame:
     """Each channel's live sessions over all samples."""
     return sessions_of(t.stream_peeks, s.session_gap_minutes)

@@ -45,7 +45,15 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, "" if x is None else (round(x, 6) if isinstance(x, float) else str(x))) for x in row)
+    out = []
+    for x in row:
+        if x is None:
+            out.append((2, 0.0, ""))
+        elif isinstance(x, (int, float)):
+            out.append((0, round(float(x), 6), ""))
+        else:
+            out.append((1, 0.0, str(x)))
+    return tuple(out)
 
 
 def rows_of_spark(df: DataFrame, columns: list[str]) -> list[tuple]:
