@@ -28,9 +28,17 @@ def trailing_window(peeks: DataFrame, s: ScoringSettings) -> DataFrame:
     return peeks.where(since("pulled_at", s.window_a_start))
 
 
-def channel_game_base(peeks: DataFrame, s: ScoringSettings) -> DataFrame:
-    """Window A by ``(channel id, game id)``: samples, viewer_n, viewer_sum (NULL game ids form a group)."""
-    return trailing_window(peeks, s).groupBy(CH, GM).agg(
+def channel_game_base(t: SourceTables, s: ScoringSettings) -> DataFrame:
+    """Window A by ``(channel id, game id)``: samples, viewer_n, viewer_sum (NULL game ids form a group).
+
+    Reads the daily rollup when the inputs carry one: window A starts at
+    midnight, so whole days sum to the same figures.
+    """
+    if t.daily is not None:
+        return (t.daily.where(F.col("day") >= F.lit(s.window_a_start)).groupBy(CH, GM).agg(
+            F.sum("samples").alias("samples"), F.sum("viewer_n").alias("viewer_n"),
+            F.sum("viewer_sum").alias("viewer_sum")))
+    return trailing_window(t.stream_peeks, s).groupBy(CH, GM).agg(
         F.count(F.lit(1)).alias("samples"),
         F.count("viewers").alias("viewer_n"),
         F.sum("viewers").alias("viewer_sum"))
@@ -52,7 +60,7 @@ def channel_game_activity(t: SourceTables, s: ScoringSettings) -> DataFrame:
 
     Left joins keep samples of unknown or NULL game and channel ids.
     """
-    base = channel_game_base(t.stream_peeks, s)
+    base = channel_game_base(t, s)
     acv = ratio("viewer_sum", "viewer_n")
     airtime = hours("samples", s.samples_per_hour)
     return (base.join(t.games, GM, "left")
@@ -67,7 +75,7 @@ def _known_channels(channels: DataFrame) -> DataFrame:
 
 def eligible_channels(t: SourceTables, s: ScoringSettings) -> DataFrame:
     """Channels with more than ``min_airtime_hours`` of window-A airtime and a known name and language."""
-    per_channel = trailing_window(t.stream_peeks, s).groupBy(CH).agg(F.count(F.lit(1)).alias("samples"))
+    per_channel = channel_game_base(t, s).groupBy(CH).agg(F.sum("samples").alias("samples"))
     return (per_channel.where(F.col("samples") > s.min_airtime_samples)
             .join(_known_channels(t.channels), CH)
             .select(CH, "name", F.col("language").alias("lang"), "samples"))
@@ -80,7 +88,7 @@ def content_mix_detail(t: SourceTables, s: ScoringSettings) -> DataFrame:
     airtime shares are ratios of sample counts, so shares of exactly 20% or 50%
     are exact.
     """
-    base = channel_game_base(t.stream_peeks, s)
+    base = channel_game_base(t, s)
     flags = title_set_flags(t.games, t.title_sets, s).select(GM, "is_shooter", "is_nongaming")
     g = base.join(flags, GM, "left")
     hw = hours("samples", s.samples_per_hour) * ratio("viewer_sum", "viewer_n")
@@ -134,13 +142,13 @@ def shooter_segments(t: SourceTables, s: ScoringSettings) -> DataFrame:
 
 def channel_acv(t: SourceTables, s: ScoringSettings) -> DataFrame:
     """Average concurrent viewers per channel id over window A, outliers included, no joins."""
-    return trailing_window(t.stream_peeks, s).groupBy(CH).agg(
-        ratio(F.sum("viewers"), F.count("viewers")).alias("acv"))
+    return channel_game_base(t, s).groupBy(CH).agg(
+        ratio(F.sum("viewer_sum"), F.sum("viewer_n")).alias("acv"))
 
 
 def game_hours(t: SourceTables, s: ScoringSettings) -> DataFrame:
     """Hours watched per (channel, game) for known channels and games; whole hours by default."""
-    base = channel_game_base(t.stream_peeks, s)
+    base = channel_game_base(t, s)
     hw = (trunc_div("viewer_sum", s.samples_per_hour) if s.truncate_hours
           else F.col("viewer_sum") / F.lit(float(s.samples_per_hour)))
     return (base.join(t.games, GM).join(t.channels, CH)

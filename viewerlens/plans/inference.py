@@ -29,7 +29,7 @@ from viewerlens.sources.tables import SourceTables
 
 def channel_title_airtime(t: SourceTables, s: ScoringSettings) -> DataFrame:
     """Window-A samples per (channel, title) of known, titled games."""
-    base = channel_game_base(t.stream_peeks, s)
+    base = channel_game_base(t, s)
     return (base.join(t.games.where(F.col("title").isNotNull()), GM)
             .groupBy(CH, "title").agg(F.sum("samples").alias("airtime")))
 

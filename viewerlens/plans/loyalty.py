@@ -115,8 +115,12 @@ def loyalty_frequencies(t: SourceTables, s: ScoringSettings) -> DataFrame:
 
     The fact rows are combined by ``(channel, game, viewers)`` before any join.
     """
-    w = loyalty_window(t.stream_peeks, s)
-    freq = w.groupBy(CH, GM, "viewers").agg(F.count(F.lit(1)).alias("freq"))
+    if t.daily_values is not None and not s.loyalty_zone:
+        days = t.daily_values.where(F.col("day").between(F.lit(s.window_b_first_day), F.lit(s.as_of)))
+        freq = days.groupBy(CH, GM, "viewers").agg(F.sum("freq").alias("freq"))
+    else:
+        w = loyalty_window(t.stream_peeks, s)
+        freq = w.groupBy(CH, GM, "viewers").agg(F.count(F.lit(1)).alias("freq"))
     return (freq.join(t.channels.select(CH, "name"), CH).join(t.games, GM)
             .join(eligible_names(t, s), "name", "left_semi"))
 

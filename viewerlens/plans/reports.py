@@ -26,7 +26,7 @@ def _sum_hours(viewer_sum: str, s: ScoringSettings) -> F.Column:
 
 def unmapped_title_hours(t: SourceTables, s: ScoringSettings) -> DataFrame:
     """Titles watched in window A that the genre lookup lacks, by hours watched."""
-    base = channel_game_base(t.stream_peeks, s)
+    base = channel_game_base(t, s)
     titled = base.join(t.games.where(F.col("title").isNotNull()), GM)
     mapped = genre_lookup(t.game_genres).select("title").distinct()
     unmapped = titled.join(mapped, "title", "left_anti")
@@ -146,7 +146,7 @@ def channel_daily_hours(t: SourceTables, s: ScoringSettings) -> DataFrame:
 
 def _genre_activity(t: SourceTables, s: ScoringSettings) -> DataFrame:
     """Window-A base aggregate rows of known games matched to their genres (a two-genre title in both)."""
-    base = channel_game_base(t.stream_peeks, s)
+    base = channel_game_base(t, s)
     return base.join(t.games, GM).join(genre_lookup(t.game_genres), "title")
 
 

@@ -17,6 +17,7 @@ from viewerlens.plans.activity import (CH, CHANNEL_ACV_SQL, CONTENT_MIX_COUNTS_S
 from viewerlens.plans.loyalty import LOYALTY_SCORES_SQL
 from viewerlens.plans.variety import VARIETY_SCORES_SQL
 from viewerlens.plans.common import query_runner
+from viewerlens.plans.rollup import with_daily_rollups
 from viewerlens.schemas import SCORECARD_COLUMNS
 from viewerlens.settings import ScoringSettings
 from viewerlens.sources.tables import SourceTables
@@ -88,20 +89,31 @@ HISTORY_DATES = (dt.date(2024, 1, 22), dt.date(2024, 2, 5), dt.date(2024, 2, 19)
 
 def scorecard_as_of(t: SourceTables, s: ScoringSettings, as_of: dt.date) -> DataFrame:
     """The scorecard as a run on ``as_of`` would have produced it: samples after that day are cut."""
-    cut = t.replace(stream_peeks=t.stream_peeks.where(
-        F.col("pulled_at") < ntz(as_of + dt.timedelta(days=1))))
-    return channel_scorecard(cut, s.with_as_of(as_of)).select(
+    frames = {"stream_peeks": t.stream_peeks.where(F.col("pulled_at") < ntz(as_of + dt.timedelta(days=1)))}
+    if t.daily is not None:
+        frames["daily"] = t.daily.where(F.col("day") <= F.lit(as_of))
+    if t.daily_values is not None:
+        frames["daily_values"] = t.daily_values.where(F.col("day") <= F.lit(as_of))
+    return channel_scorecard(t.replace(**frames), s.with_as_of(as_of)).select(
         F.lit(as_of).alias("as_of"), *SCORECARD_COLUMNS)
 
 
 def scorecard_history(t: SourceTables, s: ScoringSettings, dates=HISTORY_DATES) -> DataFrame:
-    """Scorecards of a series of past run dates, one after another, with the run date added."""
+    """Scorecards of a series of past run dates, with the run date added.
+
+    The samples are rolled up by day once; every date's scorecard reads the
+    rollups, so the sample table is scanned once for the whole backfill.
+    """
+    if not s.loyalty_zone:
+        t = with_daily_rollups(t)
     return reduce(DataFrame.unionByName, [scorecard_as_of(t, s, d) for d in dates])
 
 
 def tier_transitions(t: SourceTables, s: ScoringSettings,
                      old: dt.date = dt.date(2024, 3, 18), new: dt.date = dt.date(2024, 4, 1)) -> DataFrame:
     """Loyalty tier and variety label of each channel on two run dates, and whether either changed."""
+    if not s.loyalty_zone:
+        t = with_daily_rollups(t)
     keep = ["loyalty_category", "variety_cat", "final_loyalty_score"]
     a = scorecard_as_of(t, s, old).select(CH, *[F.col(c).alias(f"old_{c}") for c in keep])
     b = scorecard_as_of(t, s, new).select(CH, *[F.col(c).alias(f"new_{c}") for c in keep])

@@ -16,16 +16,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class SourceTables:
-    """The five inputs of the scoring run."""
+    """The five inputs of the scoring run.
+
+    ``daily`` and ``daily_values`` are optional day-grain rollups of
+    ``stream_peeks`` (see ``plans.rollup``); when present, jobs whose windows
+    start and end at midnight read them instead of the samples.
+    """
 
     stream_peeks: DataFrame
     channels: DataFrame
     games: DataFrame
     game_genres: DataFrame
     title_sets: DataFrame
+    daily: DataFrame | None = None
+    daily_values: DataFrame | None = None
 
     def replace(self, **frames: DataFrame) -> "SourceTables":
-        values = {k: getattr(self, k) for k in schemas.SOURCES}
+        values = {k: getattr(self, k) for k in [*schemas.SOURCES, "daily", "daily_values"]}
         values.update(frames)
         return SourceTables(**values)
 
