@@ -39,6 +39,9 @@ CASES = {
     "channel_profile": (scorecard.channel_profile_query, scorecard.CHANNEL_PROFILE_SQL),
     "channel_scorecard": (scorecard.channel_scorecard_query, scorecard.CHANNEL_SCORECARD_SQL),
     "scorecard_summary": (scorecard.scorecard_summary_query, scorecard.SCORECARD_SUMMARY_SQL),
+    "stage_counts": (scorecard.stage_counts_query, scorecard.STAGE_COUNTS_SQL),
+    "scorecard_history": (scorecard.scorecard_history_query, scorecard.SCORECARD_HISTORY_SQL),
+    "tier_transitions": (scorecard.tier_transitions_query, scorecard.TIER_TRANSITIONS_SQL),
 }
 
 SCALES = os.environ.get("VIEWERLENS_TEST_SCALES", "sf0.01,odd").split(",")

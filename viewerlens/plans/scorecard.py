@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,9 @@ from viewerlens.functions.arith import is_finite
 from viewerlens.functions.labels import shooter_segment, variety_label
 from viewerlens.functions.time import ntz
 from viewerlens.plans import activity, loyalty, variety
-from viewerlens.plans.activity import (CH, CHANNEL_ACV_SQL, CONTENT_MIX_COUNTS_SQL, SHOOTER_GROUP_CASE,
-                                       VARIETY_CAT_CASE)
-from viewerlens.plans.loyalty import LOYALTY_SCORES_SQL
+from viewerlens.plans.activity import (CH, CHANNEL_ACV_SQL, CHANNEL_GAME_ACTIVITY_SQL, CONTENT_MIX_COUNTS_SQL,
+                                       CONTENT_MIX_SQL, GAME_SHARES_SQL, SHOOTER_GROUP_CASE, VARIETY_CAT_CASE)
+from viewerlens.plans.loyalty import LOYALTY_ROWS_SQL, LOYALTY_SCORES_SQL, SAMPLE_SLICE_EXTRACT_SQL, TITLE_MEANS_SQL, CLEAN_SAMPLES_SQL
 from viewerlens.plans.variety import VARIETY_SCORES_SQL
 from viewerlens.plans.common import query_runner
 from viewerlens.plans.rollup import with_daily_rollups
@@ -159,3 +160,39 @@ SELECT s.lang, s.loyalty_category, s.variety_cat, p.shooter_group, count(*) AS c
 FROM ({CHANNEL_SCORECARD_SQL}) s JOIN ({CHANNEL_PROFILE_SQL}) p ON p.twitch_channel_id = s.twitch_channel_id
 GROUP BY ALL
 """
+
+
+def scorecard_sql_as_of(as_of: dt.date) -> str:
+    """The scorecard SQL for another run date: windows moved, samples after that day cut."""
+    one = dt.timedelta(days=1)
+    sql = CHANNEL_SCORECARD_SQL
+    assert "JOIN stream_peeks" not in sql
+    for old, new in [("2024-01-02", as_of - dt.timedelta(days=90)), ("2024-01-03", as_of - dt.timedelta(days=89)),
+                     ("2024-04-02", as_of + one)]:
+        sql = sql.replace(f"TIMESTAMP '{old} 00:00:00'", f"TIMESTAMP '{new:%Y-%m-%d} 00:00:00'")
+    cut = f"FROM (SELECT * FROM stream_peeks WHERE pulled_at < TIMESTAMP '{as_of + one:%Y-%m-%d} 00:00:00')"
+    return re.sub(r"\bFROM stream_peeks\b", cut, sql)
+
+
+SCORECARD_HISTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT DATE '{d:%Y-%m-%d}' AS as_of, * FROM ({scorecard_sql_as_of(d)}) s{i}"
+    for i, d in enumerate(HISTORY_DATES))
+
+TIER_TRANSITIONS_SQL = f"""
+WITH o AS ({scorecard_sql_as_of(dt.date(2024, 3, 18))}), n AS ({scorecard_sql_as_of(dt.date(2024, 4, 1))})
+SELECT coalesce(o.twitch_channel_id, n.twitch_channel_id) AS twitch_channel_id,
+       o.loyalty_category AS old_loyalty_category, n.loyalty_category AS new_loyalty_category,
+       o.variety_cat AS old_variety_cat, n.variety_cat AS new_variety_cat,
+       o.final_loyalty_score AS old_final_loyalty_score, n.final_loyalty_score AS new_final_loyalty_score,
+       (o.loyalty_category IS DISTINCT FROM n.loyalty_category) OR (o.variety_cat IS DISTINCT FROM n.variety_cat)
+         AS changed
+FROM o FULL OUTER JOIN n ON o.twitch_channel_id = n.twitch_channel_id
+"""
+
+STAGE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{stage}' AS stage, count(*) AS rows FROM ({sql}) q{i}"
+    for i, (stage, sql) in enumerate([
+        ("activity", CHANNEL_GAME_ACTIVITY_SQL), ("content_mix", CONTENT_MIX_SQL),
+        ("window_b", SAMPLE_SLICE_EXTRACT_SQL), ("eligible_samples", LOYALTY_ROWS_SQL),
+        ("clean_samples", CLEAN_SAMPLES_SQL), ("title_means", TITLE_MEANS_SQL), ("loyalty", LOYALTY_SCORES_SQL),
+        ("game_shares", GAME_SHARES_SQL), ("variety", VARIETY_SCORES_SQL), ("scorecard", CHANNEL_SCORECARD_SQL)]))
