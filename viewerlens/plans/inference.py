@@ -49,6 +49,7 @@ def _best(scores: DataFrame, key: str) -> DataFrame:
 def genre_prior(lookup: DataFrame) -> DataFrame:
     """Share of the lookup's (title, genre) pairs in each genre."""
     counts = lookup.groupBy("genre").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per genre of the lookup, a fixed-size table: the total needs no partitioning.
     return counts.select("genre", (F.col("_n") / F.sum("_n").over(Window.partitionBy())).alias("prior"))
 
 
@@ -104,10 +105,10 @@ def genre_inference_accuracy(t: SourceTables, s: ScoringSettings, prior_weight:
     scores = _with_prior(evidence, title_air, genre_prior(lookup), prior_weight)
     best = _best(scores, "title")
     truth = lookup.groupBy("title").agg(F.collect_set("genre").alias("genres"))
-    judged = best.join(truth, "title").withColumn("hit", F.array_contains("genres", F.col("suggested_genre")))
+    rated = best.join(truth, "title").withColumn("hit", F.array_contains("genres", F.col("suggested_genre")))
     top = genre_prior(lookup).orderBy(F.col("prior").desc(), F.col("genre").asc()).limit(1)
     majority = top.select("genre").scalar()
-    return judged.agg(F.count(F.lit(1)).alias("titles"), F.avg(F.col("hit").cast("double")).alias("accuracy"),
+    return rated.agg(F.count(F.lit(1)).alias("titles"), F.avg(F.col("hit").cast("double")).alias("accuracy"),
                       F.avg(F.array_contains("genres", majority).cast("double")).alias("majority_rate"))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,9 +49,10 @@ class LoadResult:
 def load_channel_dimension(channels: DataFrame, target: VersionedParquetTable,
                            quarantine: VersionedParquetTable) -> LoadResult:
     """Replace the channel table with rows whose id is present and unique; the rest go to quarantine."""
-    per_id = channels.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(CH)))
-    bad = F.col(CH).isNull() | (F.col("_copies") > 1)
-    marked = per_id.withColumn("_bad", bad).drop("_copies")
+    repeated = (channels.where(F.col(CH).isNotNull()).groupBy(CH).agg(F.count(F.lit(1)).alias("_copies"))
+                .where(F.col("_copies") > 1).select(CH, F.lit(True).alias("_repeated")))
+    marked = channels.join(repeated, CH, "left").withColumn(
+        "_bad", F.col(CH).isNull() | F.coalesce(F.col("_repeated"), F.lit(False))).drop("_repeated")
     checkpoint_dir(channels.sparkSession)
     marked = marked.checkpoint(eager=True)
     quarantine.replace(marked.where("_bad").drop("_bad"))

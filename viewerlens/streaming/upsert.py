@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,8 +31,10 @@ class UpsertLog:
         if schema is not None:
             reader = reader.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
         log = reader.parquet(self.path)
-        newest = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.col(BATCH).desc()))
-        return log.withColumn("_n", newest).where("_n = 1").drop("_n", BATCH)
+        cols = [c for c in log.columns if c != BATCH]
+        # max_by combines on the map side: a key changed in every batch still costs one row per task.
+        newest = log.groupBy(*self.key).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_row"))
+        return newest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def sample_stream(spark: SparkSession, source_dir: str, schema, file_glob: str | None = None,
