@@ -96,3 +96,15 @@ def test_jdbc_slices_cover_window_without_gaps():
     for (_, first, _), (_, _, last) in zip(b, b[1:]):
         assert (first - last).days == 1
     assert len(slice_predicates(s)) == 5
+
+
+def test_sample_batch_replaces_only_its_days(spark, tmp_path):
+    import datetime as dt
+    # Made-up readings on two days, then a second batch for the second day only.
+    d1, d2 = dt.datetime(2024, 2, 1, 10), dt.datetime(2024, 2, 2, 10)
+    first = spark.createDataFrame([(1, 1, 5, d1, d1), (1, 1, 6, d2, d2)], schemas.STREAM_PEEKS)
+    second = spark.createDataFrame([(1, 1, 7, d2, d2)], schemas.STREAM_PEEKS)
+    table, quarantine = str(tmp_path / "samples"), str(tmp_path / "quarantine")
+    loads.load_sample_batch(first, table, quarantine)
+    out = loads.load_sample_batch(second, table, quarantine)
+    assert sorted((r.day, r.viewers) for r in out.collect()) == [(d1.date(), 5), (d2.date(), 7)]

@@ -42,19 +42,29 @@ def with_gap_sessions(df: DataFrame, key: Sequence[str], ts: str, gap_seconds: i
                       bucket: Column, alias: str = "session_start") -> DataFrame:
     """Add the start of each row's session: a new session begins after a gap of more than ``gap_seconds``.
 
-    ``ts`` must be unique within a key (pass distinct instants). A gap of exactly
-    ``gap_seconds`` continues the session.
+    ``ts`` must be unique within a key (pass distinct instants), and ``bucket``
+    must not decrease as ``ts`` grows. A gap of exactly ``gap_seconds``
+    continues the session. Sessions found inside a bucket come from one window
+    over ``(key, bucket)``; whether a bucket's first row starts a session, and
+    which session earlier rows continue, come from a per-bucket summary.
     """
-    p = with_previous(df, key, ts, [], bucket, prefix="_p_")
-    gap = F.timestamp_diff("MICROSECOND", F.col(f"_p_{ts}"), F.col(ts))
-    starts = p.withColumn("_start", F.when(F.col(f"_p_{ts}").isNull() | (gap > gap_seconds * 1_000_000),
-                                           F.col(ts)))
-    starts = starts.withColumn("_bucket", bucket)
-    inner = Window.partitionBy(*key, "_bucket").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
-    starts = starts.withColumn("_run", F.max("_start").over(inner))
-    per_bucket = starts.groupBy(*key, "_bucket").agg(F.max("_start").alias("_bmax"))
-    before = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(*key, "_bucket", F.max("_bmax").over(before).alias("_carry"))
-    out = starts.join(per_bucket, [*key, "_bucket"])
-    return (out.withColumn(alias, F.coalesce("_run", "_carry"))
-            .drop("_bucket", "_start", "_run", "_carry", f"_p_{ts}"))
+    limit = gap_seconds * 1_000_000
+    b = df.withColumn("_bucket", bucket)
+    inner = Window.partitionBy(*key, "_bucket").orderBy(ts)
+    prev = F.lag(ts).over(inner)
+    b = b.withColumn("_start_in", F.when(F.timestamp_diff("MICROSECOND", prev, F.col(ts)) > limit, F.col(ts)))
+    b = b.withColumn("_run_in", F.max("_start_in").over(inner.rowsBetween(Window.unboundedPreceding, 0)))
+    summary = b.groupBy(*key, "_bucket").agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max("_start_in").alias("_last_in"))
+    over = Window.partitionBy(*key).orderBy("_bucket")
+    prev_last = F.lag("_last").over(over)
+    summary = summary.withColumn(
+        "_first_starts", prev_last.isNull() | (F.timestamp_diff("MICROSECOND", prev_last, F.col("_first")) > limit))
+    summary = summary.withColumn(
+        "_bucket_start", F.coalesce("_last_in", F.when(F.col("_first_starts"), F.col("_first"))))
+    summary = summary.withColumn(
+        "_carry", F.max("_bucket_start").over(over.rowsBetween(Window.unboundedPreceding, -1)))
+    out = b.join(summary.select(*key, "_bucket", "_first", "_first_starts", "_carry"), [*key, "_bucket"])
+    head = F.when(F.col("_first_starts"), F.col("_first")).otherwise(F.col("_carry"))
+    return (out.withColumn(alias, F.coalesce(F.col("_run_in"), head))
+            .drop("_bucket", "_start_in", "_run_in", "_first", "_first_starts", "_carry"))

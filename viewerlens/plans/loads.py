@@ -88,12 +88,13 @@ def load_sample_batch(batch: DataFrame, table_path: str, quarantine_path: str) -
     are replaced (dynamic partition overwrite), other days stay as they are.
     """
     spark = batch.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     day = F.to_date("pulled_at").alias("day")
     tagged = batch.select(*schemas.STREAM_PEEKS.fieldNames(), day).withColumn("_bad", invalid_sample(batch))
-    (tagged.where("_bad").drop("_bad").write.mode("overwrite").partitionBy("day").parquet(quarantine_path))
+    (tagged.where("_bad").drop("_bad").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(quarantine_path))
     valid = tagged.where(~F.col("_bad")).drop("_bad").dropDuplicates()
-    valid.repartition("day").write.mode("overwrite").partitionBy("day").parquet(table_path)
+    (valid.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(table_path))
     return spark.read.schema(SAMPLE_TABLE).parquet(table_path)
 
 

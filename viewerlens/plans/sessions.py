@@ -24,20 +24,30 @@ def _day() -> F.Column:
 
 
 def instants_of(peeks: DataFrame) -> DataFrame:
-    """Per (channel, instant): rows, viewer sum and count, peak viewers and the set of games."""
+    """Per (channel, instant): rows, viewer sum and count, and peak viewers."""
     return peeks.groupBy(CH, "pulled_at").agg(
         F.count(F.lit(1)).alias("samples"), F.sum("viewers").alias("_vs"), F.count("viewers").alias("_vn"),
-        F.max("viewers").alias("_peak"), F.collect_set(GM).alias("_games"))
+        F.max("viewers").alias("_peak"))
 
 
-def live_sessions_of_instants(inst: DataFrame, gap_minutes: int) -> DataFrame:
-    """Sessions from per-instant figures: gaps of more than ``gap_minutes`` between instants split them."""
+def instant_games_of(peeks: DataFrame) -> DataFrame:
+    """Distinct (channel, instant, game) of rows with a game."""
+    return peeks.where(F.col(GM).isNotNull()).select(CH, "pulled_at", GM).distinct()
+
+
+def live_sessions_of_instants(inst: DataFrame, inst_games: DataFrame, gap_minutes: int) -> DataFrame:
+    """Sessions from per-instant figures: gaps of more than ``gap_minutes`` between instants split them.
+
+    Distinct games per session come from the (channel, instant, game) rows
+    joined to each instant's session, so every aggregate is a plain hash
+    aggregate with map-side combining.
+    """
     inst = with_gap_sessions(inst, [CH], "pulled_at", gap_minutes * 60, _day(), alias="started_at")
     per = inst.groupBy(CH, "started_at").agg(
         F.max("pulled_at").alias("ended_at"), F.sum("samples").alias("samples"),
         F.sum("_vs").alias("_vs"), F.sum("_vn").alias("_vn"), F.max("_peak").alias("peak_viewers"))
-    games = (inst.select(CH, "started_at", F.explode("_games").alias(GM)).distinct()
-             .groupBy(CH, "started_at").agg(F.count(F.lit(1)).alias("games")))
+    games = (inst_games.join(inst.select(CH, "pulled_at", "started_at"), [CH, "pulled_at"])
+             .groupBy(CH, "started_at").agg(F.count_distinct(GM).alias("games")))
     return (per.join(games, [CH, "started_at"], "left")
             .select(CH, "started_at", "ended_at", "samples", ratio("_vs", "_vn").alias("avg_viewers"),
                     "peak_viewers", F.coalesce("games", F.lit(0)).alias("games")))
@@ -45,7 +55,7 @@ def live_sessions_of_instants(inst: DataFrame, gap_minutes: int) -> DataFrame:
 
 def sessions_of(peeks: DataFrame, gap_minutes: int) -> DataFrame:
     """One row per live session of each channel."""
-    return live_sessions_of_instants(instants_of(peeks), gap_minutes)
+    return live_sessions_of_instants(instants_of(peeks), instant_games_of(peeks), gap_minutes)
 
 
 def live_sessions(t: SourceTables, s: ScoringSettings) -> DataFrame:

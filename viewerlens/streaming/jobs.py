@@ -114,17 +114,21 @@ def run_hourly_game_viewers(spark: SparkSession, src: StreamSource, root: str) -
 
 
 def run_live_sessions(spark: SparkSession, src: StreamSource, root: str, gap_minutes: int = 30) -> DataFrame:
-    """Live sessions from the stream: state per (channel, instant), sessions cut when read.
+    """Live sessions from the stream: state per (channel, instant, game), sessions cut when read.
 
     A late reading updates its instant; cutting sessions over the current
     instants lets it join or merge sessions reported earlier.
     """
-    agg = src.read(spark).groupBy(CH, "pulled_at").agg(
+    agg = src.read(spark).groupBy(CH, "pulled_at", GM).agg(
         F.count(F.lit(1)).alias("samples"), F.sum("viewers").alias("_vs"), F.count("viewers").alias("_vn"),
-        F.max("viewers").alias("_peak"), F.collect_set(GM).alias("_games"))
-    log = UpsertLog(_path(root, "instants"), (CH, "pulled_at"))
+        F.max("viewers").alias("_peak"))
+    log = UpsertLog(_path(root, "instant_games"), (CH, "pulled_at", GM))
     run_to_end(start_upsert(agg, log, _path(root, "_ckpt")))
-    return live_sessions_of_instants(log.current(spark), gap_minutes)
+    cur = log.current(spark)
+    inst = cur.groupBy(CH, "pulled_at").agg(F.sum("samples").alias("samples"), F.sum("_vs").alias("_vs"),
+                                            F.sum("_vn").alias("_vn"), F.max("_peak").alias("_peak"))
+    games = cur.where(F.col(GM).isNotNull()).select(CH, "pulled_at", GM)
+    return live_sessions_of_instants(inst, games, gap_minutes)
 
 
 def _source(base_dir: str) -> StreamSource:

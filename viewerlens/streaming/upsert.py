@@ -21,9 +21,9 @@ class UpsertLog:
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Dynamic partition overwrite: a replayed batch replaces its own partition only.
-        batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         (batch.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-         .write.mode("overwrite").partitionBy(BATCH).parquet(self.path))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH).parquet(self.path))
 
     def current(self, spark: SparkSession, schema=None) -> DataFrame:
         """The newest row of each key. Keys compare NULL-safe, so a NULL key is a key of its own."""
