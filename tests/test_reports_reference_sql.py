@@ -25,6 +25,7 @@ CASES = {
     "peak_viewers": (reports.peak_viewers_query, reports.PEAK_VIEWERS_SQL),
     "live_sessions": (sessions.live_sessions_query, sessions.LIVE_SESSIONS_SQL),
     "game_switches": (sessions.game_switches_query, sessions.GAME_SWITCHES_SQL),
+    "channel_switch_retention": (sessions.channel_switch_retention_query, sessions.CHANNEL_SWITCH_RETENTION_SQL),
 }
 
 SCALES = os.environ.get("VIEWERLENS_TEST_SCALES", "sf0.01,odd").split(",")

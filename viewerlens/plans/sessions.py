@@ -14,6 +14,7 @@ from viewerlens.functions.arith import ratio
 from viewerlens.operators.sequence import with_gap_sessions, with_previous
 from viewerlens.plans.activity import CH, GM, trailing_window
 from viewerlens.plans.common import query_runner
+from viewerlens.plans.variety import genre_lookup
 from viewerlens.settings import ScoringSettings
 from viewerlens.sources.tables import SourceTables
 
@@ -63,22 +64,49 @@ def live_sessions(t: SourceTables, s: ScoringSettings) -> DataFrame:
     return sessions_of(t.stream_peeks, s.session_gap_minutes)
 
 
-def game_switches(t: SourceTables, s: ScoringSettings) -> DataFrame:
-    """Per channel over window A: game changes between consecutive close instants and the audience ratio."""
+def instants_with_previous(t: SourceTables, s: ScoringSettings) -> DataFrame:
+    """Window-A instants (least game and viewers per channel instant) with the previous instant's values.
+
+    Adds ``switch``: the previous instant is at most ``session_gap_minutes``
+    earlier and shows another game.
+    """
     w = trailing_window(t.stream_peeks, s).where(F.col(GM).isNotNull() & F.col("viewers").isNotNull())
     inst = w.groupBy(CH, "pulled_at").agg(F.min(GM).alias(GM), F.min("viewers").alias("viewers"))
     p = with_previous(inst, [CH], "pulled_at", [GM, "viewers"], _day())
     gap = F.timestamp_diff("MICROSECOND", F.col("prev_pulled_at"), F.col("pulled_at"))
     close = gap <= s.session_gap_minutes * 60_000_000
-    switch = F.col("prev_pulled_at").isNotNull() & close & (F.col(GM) != F.col(f"prev_{GM}"))
-    ratio_after = F.when(switch & (F.col("prev_viewers") > 0), F.col("viewers") / F.col("prev_viewers"))
+    return p.withColumn("switch", F.col("prev_pulled_at").isNotNull() & close & (F.col(GM) != F.col(f"prev_{GM}")))
+
+
+def game_switches(t: SourceTables, s: ScoringSettings) -> DataFrame:
+    """Per channel over window A: game changes between consecutive close instants and the audience ratio."""
+    p = instants_with_previous(t, s)
+    ratio_after = F.when(F.col("switch") & (F.col("prev_viewers") > 0), F.col("viewers") / F.col("prev_viewers"))
     return p.groupBy(CH).agg(
-        F.count(F.lit(1)).alias("instants"), F.count(F.when(switch, 1)).alias("switches"),
+        F.count(F.lit(1)).alias("instants"), F.count(F.when(F.col("switch"), 1)).alias("switches"),
         F.avg(ratio_after).alias("mean_ratio"), F.count_distinct(GM).alias("games"))
 
 
+def channel_switch_retention(t: SourceTables, s: ScoringSettings) -> DataFrame:
+    """Per channel and genre switched to: how much of the audience follows the channel into that genre.
+
+    Over window-A switches with viewers before the switch: switches, retained =
+    share of switches after which viewers did not drop, and median_ratio = the
+    interpolated median of viewers after / before. The genre is that of the
+    game switched to (a title with two genres counts in both).
+    """
+    ev = instants_with_previous(t, s).where(F.col("switch") & (F.col("prev_viewers") > 0))
+    ev = ev.join(t.games, GM).join(genre_lookup(t.game_genres), "title")
+    r = F.col("viewers") / F.col("prev_viewers")
+    return ev.groupBy(CH, "genre").agg(
+        F.count(F.lit(1)).alias("switches"),
+        F.avg((F.col("viewers") >= F.col("prev_viewers")).cast("double")).alias("retained"),
+        F.percentile(r, F.lit(0.5)).alias("median_ratio"))
+
+
 live_sessions_query = query_runner(live_sessions)
 game_switches_query = query_runner(game_switches)
+channel_switch_retention_query = query_runner(channel_switch_retention)
 
 
 # -- reference SQL (DuckDB, tables as views under their own names, as_of 2024-04-01) ----
@@ -109,3 +137,19 @@ SELECT twitch_channel_id, count(*) AS instants, count(*) FILTER (WHERE sw) AS sw
        avg(CASE WHEN sw AND pv > 0 THEN v::DOUBLE / pv END) AS mean_ratio, count(DISTINCT g) AS games
 FROM x GROUP BY twitch_channel_id
 """
+
+CHANNEL_SWITCH_RETENTION_SQL = """
+WITH i AS (
+  SELECT twitch_channel_id, pulled_at, min(twitch_game_id) AS g, min(viewers) AS v FROM stream_peeks
+  WHERE pulled_at >= TIMESTAMP '2024-01-02 00:00:00' AND twitch_game_id IS NOT NULL AND viewers IS NOT NULL
+  GROUP BY ALL),
+l AS (SELECT *, lag(pulled_at) OVER w AS pt, lag(g) OVER w AS pg, lag(v) OVER w AS pv FROM i
+      WINDOW w AS (PARTITION BY twitch_channel_id ORDER BY pulled_at)),
+x AS (SELECT * FROM l WHERE pt IS NOT NULL AND pulled_at - pt <= INTERVAL 30 MINUTE AND g <> pg AND pv > 0)
+SELECT x.twitch_channel_id, lk.genre, count(*) AS switches, avg(CASE WHEN v >= pv THEN 1.0 ELSE 0.0 END) AS retained,
+       quantile_cont(v::DOUBLE / pv, 0.5) AS median_ratio
+FROM x JOIN games gm ON gm.twitch_game_id = x.g
+JOIN (SELECT DISTINCT title, genre FROM game_genres WHERE title IS NOT NULL AND genre IS NOT NULL) lk
+  ON lk.title = gm.title
+GROUP BY x.twitch_channel_id, lk.genre
+"""
