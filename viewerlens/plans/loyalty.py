@@ -110,10 +110,11 @@ def loyalty_samples(t: SourceTables, s: ScoringSettings) -> DataFrame:
             .join(eligible_names(t, s), "name", "left_semi"))
 
 
-def loyalty_frequencies(t: SourceTables, s: ScoringSettings) -> DataFrame:
-    """``(name, title, channel, game, viewers) -> freq`` over the loyalty samples.
+def window_b_frequencies(t: SourceTables, s: ScoringSettings) -> DataFrame:
+    """``(name, title, channel, game, viewers) -> freq`` over window B joined to both dimensions.
 
-    The fact rows are combined by ``(channel, game, viewers)`` before any join.
+    The fact rows are combined by ``(channel, game, viewers)`` before any join;
+    ``sum(freq)`` equals the row count of the joined samples.
     """
     if t.daily_values is not None and not s.loyalty_zone:
         days = t.daily_values.where(F.col("day").between(F.lit(s.window_b_first_day), F.lit(s.as_of)))
@@ -121,8 +122,19 @@ def loyalty_frequencies(t: SourceTables, s: ScoringSettings) -> DataFrame:
     else:
         w = loyalty_window(t.stream_peeks, s)
         freq = w.groupBy(CH, GM, "viewers").agg(F.count(F.lit(1)).alias("freq"))
-    return (freq.join(t.channels.select(CH, "name"), CH).join(t.games, GM)
-            .join(eligible_names(t, s), "name", "left_semi"))
+    return freq.join(t.channels.select(CH, "name"), CH).join(t.games, GM)
+
+
+def loyalty_frequencies(t: SourceTables, s: ScoringSettings) -> DataFrame:
+    """The window-B frequency table restricted to eligible channel names."""
+    return window_b_frequencies(t, s).join(eligible_names(t, s), "name", "left_semi")
+
+
+def clean_frequencies(t: SourceTables, s: ScoringSettings) -> DataFrame:
+    """The loyalty frequency rows inside their name's fences: ``sum(freq)`` counts the clean samples."""
+    freq = loyalty_frequencies(t, s)
+    fences = name_fences(freq, s).select("name", "lower_bound", "upper_bound")
+    return freq.join(fences, "name").where(_inside())
 
 
 def name_fences(freq: DataFrame, s: ScoringSettings) -> DataFrame:
@@ -162,9 +174,7 @@ def outlier_samples(t: SourceTables, s: ScoringSettings) -> DataFrame:
 
 def title_means(t: SourceTables, s: ScoringSettings) -> DataFrame:
     """Mean viewers and sample count per (name, title) of the clean samples, for supported titles."""
-    freq = loyalty_frequencies(t, s)
-    fences = name_fences(freq, s).select("name", "lower_bound", "upper_bound")
-    kept = freq.join(fences, "name").where(_inside() & F.col("title").isNotNull())
+    kept = clean_frequencies(t, s).where(F.col("title").isNotNull())
     per = kept.groupBy("name", "title").agg(
         F.sum(F.col("viewers") * F.col("freq")).alias("_vsum"),
         F.sum("freq").alias("count"))

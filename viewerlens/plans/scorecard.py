@@ -54,22 +54,30 @@ def channel_scorecard(t: SourceTables, s: ScoringSettings) -> DataFrame:
 
 
 def stage_counts(t: SourceTables, s: ScoringSettings) -> DataFrame:
-    """Row counts after each stage of the scoring run, for monitoring."""
+    """Row counts after each stage of the scoring run, for monitoring.
+
+    Sample-level stages are counted as sums of their frequency tables, so the
+    counts scan the samples no more often than the scoring itself does.
+    """
+    def rows(df: DataFrame) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("rows"))
+
+    def summed(df: DataFrame) -> DataFrame:
+        return df.agg(F.coalesce(F.sum("freq"), F.lit(0)).cast("long").alias("rows"))
+
     stages = [
-        ("activity", activity.channel_game_activity(t, s)),
-        ("content_mix", activity.content_mix(t, s)),
-        ("window_b", loyalty.sample_slice_extract(t, s)),
-        ("eligible_samples", loyalty.loyalty_samples(t, s)),
-        ("clean_samples", loyalty.clean_samples(t, s)),
-        ("title_means", loyalty.title_means(t, s)),
-        ("loyalty", loyalty.loyalty_scores(t, s)),
-        ("game_shares", activity.game_shares(t, s)),
-        ("variety", variety.variety_scores(t, s)),
-        ("scorecard", channel_scorecard(t, s)),
+        ("activity", rows(activity.channel_game_activity(t, s))),
+        ("content_mix", rows(activity.content_mix(t, s))),
+        ("window_b", summed(loyalty.window_b_frequencies(t, s))),
+        ("eligible_samples", summed(loyalty.loyalty_frequencies(t, s))),
+        ("clean_samples", summed(loyalty.clean_frequencies(t, s))),
+        ("title_means", rows(loyalty.title_means(t, s))),
+        ("loyalty", rows(loyalty.loyalty_scores(t, s))),
+        ("game_shares", rows(activity.game_shares(t, s))),
+        ("variety", rows(variety.variety_scores(t, s))),
+        ("scorecard", rows(channel_scorecard(t, s))),
     ]
-    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
-              for name, df in stages]
-    return reduce(DataFrame.unionByName, counts)
+    return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("stage"), "rows") for name, df in stages])
 
 
 def scorecard_summary(t: SourceTables, s: ScoringSettings) -> DataFrame:
