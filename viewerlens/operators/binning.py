@@ -1,8 +1,9 @@
 """Tiers of a score relative to its population.
 
 The population statistics (count, distinct count, quantile edges, finite
-range) form one row; each scored row reads them through scalar subqueries, so
-no row is gathered on the driver and no table is cross joined.
+range) form one row, derived from the range-partitioned scores in one plan;
+each scored row reads that row through a scalar subquery, so no row is
+gathered on the driver and no table is cross joined.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewerlens.functions.arith import is_finite, is_pos_inf
-from viewerlens.operators.quantiles import exact_quantiles
+from viewerlens.operators.quantiles import range_parts, range_summary
 
 QUANTILE_RULE = "quantile"
 TWO_BIN_RULE = "two_bin"
@@ -25,28 +26,25 @@ def _row(one_row: DataFrame):
 
 
 def tier_edges(df: DataFrame, score: str, probs: Sequence[float] = (0.2, 0.5),
-               min_distinct: int = 3) -> DataFrame:
+               min_distinct: int = 3, part: str | None = None) -> DataFrame:
     """One row: ``n_scores, distinct_scores, q_0.., min_score, max_score, rule``.
 
     Quantiles are exact and interpolated over all scores with +infinity last;
     the range is over finite scores; the rule is the quantile rule when there
     are at least ``min_distinct`` distinct scores, else the two-bin rule.
+    When ``df`` is already range-partitioned on ``score`` and checkpointed
+    (``quantiles.range_parts``), ``part`` names its partition column and the
+    scores are not partitioned again.
     """
-    s = F.col(score)
-    stats = df.agg(
-        F.count(s).alias("n_scores"),
-        F.count_distinct(s).alias("distinct_scores"),
-        F.min(F.when(is_finite(s), s)).alias("min_score"),
-        F.max(F.when(is_finite(s), s)).alias("max_score"))
-    q = exact_quantiles(df, score, probs)
-    st = _row(stats)
-    qs = _row(q)
-    cols = [st["n_scores"].alias("n_scores"), st["distinct_scores"].alias("distinct_scores")]
-    cols += [qs[f"q_{i}"].alias(f"q_{i}") for i in range(len(probs))]
-    cols += [st["min_score"].alias("min_score"), st["max_score"].alias("max_score")]
-    one = df.sparkSession.range(1).select(*cols)
-    return one.withColumn("rule", F.when(F.col("distinct_scores") >= min_distinct, F.lit(QUANTILE_RULE))
-                          .otherwise(F.lit(TWO_BIN_RULE)))
+    if part is None:
+        df, part = range_parts(df.select(F.col(score).cast("double").alias(score)), score), "part"
+    summary = range_summary(df, score, probs, part)
+    cols = [F.col("n").alias("n_scores"), F.col("distinct").alias("distinct_scores")]
+    cols += [F.col(f"q_{i}") for i in range(len(probs))]
+    cols += [F.col("min_finite").alias("min_score"), F.col("max_finite").alias("max_score")]
+    return summary.select(*cols).withColumn(
+        "rule", F.when(F.col("distinct_scores") >= min_distinct, F.lit(QUANTILE_RULE))
+        .otherwise(F.lit(TWO_BIN_RULE)))
 
 
 def assign_tiers(df: DataFrame, score: str, edges: DataFrame, alias: str,

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewerlens.functions.arith import is_finite
 from viewerlens.session import checkpoint_dir
 
 
@@ -55,47 +56,77 @@ def with_fences(stats: DataFrame, q1: str, q3: str, k: float,
             .withColumn(upper, F.col(q3) + F.lit(float(k)) * F.col(iqr)))
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
-                    partitions: int | None = None) -> DataFrame:
-    """One row ``n, q_0, q_1, ...`` of exact population quantiles of ``value``.
+def range_parts(df: DataFrame, value: str, partitions: int | None = None, part: str = "part") -> DataFrame:
+    """``df`` range-partitioned on ``value`` with the partition id in ``part``, checkpointed.
 
-    Linear interpolation at position ``p * (n - 1)`` of the ascending values,
-    NULLs left out, +infinity sorting last; quantiles are NULL when ``n = 0``.
-    The values are range-partitioned and checkpointed to the shared folder (so
-    the partition of each value is fixed), partitions are counted, and only the
-    few partitions that hold a wanted rank are sorted, each in its own task.
+    The checkpoint fixes which partition each row is in, so counts per partition
+    and ranks inside a partition read the same rows. All columns are kept: a
+    caller can derive quantiles and still use the other columns of the rows.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vals = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    parts = (vals.repartitionByRange(nparts, "v")
-             .withColumn("part", F.spark_partition_id())
-             .checkpoint(eager=True))
-    counts = parts.groupBy("part").agg(F.count(F.lit(1)).alias("cnt"))
-    # At most `nparts` rows: the running offset needs no partitioning.
+    return (df.repartitionByRange(nparts, F.col(value))
+            .withColumn(part, F.spark_partition_id())
+            .checkpoint(eager=True))
+
+
+def range_summary(parts: DataFrame, value: str, probs: Sequence[float], part: str = "part") -> DataFrame:
+    """One row ``n, distinct, min_finite, max_finite, q_0, q_1, ...`` from :func:`range_parts` output.
+
+    Each partition is counted (rows, distinct values, finite range); range
+    partitioning puts equal values in one partition, so distinct counts add up.
+    The per-partition rows give every partition its rank offset, and only the
+    partitions that hold a wanted rank are sorted, each in its own task. The
+    partition rows and the picked values meet in one final aggregate, so the
+    plan carries no scalar subqueries.
+    """
+    v = F.col(value).cast("double")
+    vals = parts.select(F.col(part).alias("part"), v.alias("v")).where(F.col("v").isNotNull())
+    finite = F.when(is_finite(F.col("v")), F.col("v"))
+    counts = vals.groupBy("part").agg(F.count(F.lit(1)).alias("cnt"), F.count_distinct("v").alias("dst"),
+                                      F.min(finite).alias("fmin"), F.max(finite).alias("fmax"))
+    # At most one row per partition: the running offset and the total need no partitioning.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("offset", F.coalesce(F.sum("cnt").over(before), F.lit(0)))
-    n = counts.select(F.coalesce(F.sum("cnt"), F.lit(0))).scalar()
-    pos = [F.lit(float(p)) * (n - F.lit(1)).cast("double") for p in probs]
-    ranks = F.array(*[F.floor(x).cast("long") for x in pos] + [F.ceil(x).cast("long") for x in pos])
-    wanted = (counts.select("part", "offset", "cnt", F.explode(F.array_distinct(ranks)).alias("k"))
+    counts = (counts.withColumn("offset", F.coalesce(F.sum("cnt").over(before), F.lit(0)))
+              .withColumn("n", F.sum("cnt").over(Window.partitionBy())))
+    pos = [F.lit(float(p)) * (F.col("n") - F.lit(1)).cast("double") for p in probs]
+    ends = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(side).alias("side"),
+                              (F.floor(x) if side == "lo" else F.ceil(x)).cast("long").alias("k"),
+                              (x - F.floor(x)).alias("frac"))
+                     for i, x in enumerate(pos) for side in ("lo", "hi")])
+    wanted = (counts.select("part", "offset", "cnt", F.explode(ends).alias("e")).select("part", "offset", "cnt", "e.*")
               .where((F.col("k") >= F.col("offset")) & (F.col("k") < F.col("offset") + F.col("cnt")))
-              .select("part", "k", (F.col("k") - F.col("offset")).alias("j")))
+              .select("part", (F.col("k") - F.col("offset")).alias("j"), "i", "side", "frac"))
     # `wanted` has at most 2 * len(probs) rows.
-    picked = parts.join(F.broadcast(wanted.select("part").distinct()), "part")
+    picked = vals.join(F.broadcast(wanted.select("part").distinct()), "part")
     local = Window.partitionBy("part").orderBy("v")
     ranked = picked.withColumn("j", F.row_number().over(local) - F.lit(1))
-    at = ranked.join(F.broadcast(wanted), ["part", "j"]).select("k", "v")
-    out = [n.alias("n")]
-    for i, x in enumerate(pos):
-        lo, hi = F.floor(x).cast("long"), F.ceil(x).cast("long")
-        v_lo = F.max(F.when(F.col("k") == lo, F.col("v")))
-        v_hi = F.max(F.when(F.col("k") == hi, F.col("v")))
-        frac = x - F.floor(x)
+    at = ranked.join(F.broadcast(wanted), ["part", "j"]).select("i", "side", "frac", "v")
+    rows = counts.select("cnt", "dst", "fmin", "fmax").unionByName(at, allowMissingColumns=True)
+    out = [F.coalesce(F.sum("cnt"), F.lit(0)).alias("n"), F.coalesce(F.sum("dst"), F.lit(0)).alias("distinct"),
+           F.min("fmin").alias("min_finite"), F.max("fmax").alias("max_finite")]
+    for i in range(len(probs)):
+        v_lo = F.max(F.when((F.col("i") == i) & (F.col("side") == "lo"), F.col("v")))
+        v_hi = F.max(F.when((F.col("i") == i) & (F.col("side") == "hi"), F.col("v")))
+        frac = F.max(F.when(F.col("i") == i, F.col("frac")))
         q = F.when((v_lo == v_hi) | (frac == 0), v_lo).otherwise(v_lo + frac * (v_hi - v_lo))
         out.append(q.alias(f"q_{i}"))
-    return at.agg(*out)
+    return rows.agg(*out)
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
+                    partitions: int | None = None) -> DataFrame:
+    """One row ``n, q_0, q_1, ...`` of exact population quantiles of ``value``.
+
+    Linear interpolation at position ``p * (n - 1)`` of the ascending values,
+    NULLs left out, +infinity sorting last; quantiles are NULL when ``n = 0``.
+    The values are range-partitioned and checkpointed to the shared folder
+    (:func:`range_parts`), then read by :func:`range_summary`.
+    """
+    vals = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    summary = range_summary(range_parts(vals, "v", partitions), "v", probs)
+    return summary.select("n", *[f"q_{i}" for i in range(len(probs))])
 
 
 def approx_group_quantiles(df: DataFrame, keys: Sequence[str], value: str,

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from viewerlens.functions.arith import is_finite, is_pos_inf
 from viewerlens.functions.time import day_range, local_date, utc_day_bounds_in_zone
 from viewerlens.operators.binning import assign_tiers, equal_width_tiers as _equal_width, tier_edges
-from viewerlens.operators.quantiles import approx_group_quantiles, group_quartiles, with_fences
+from viewerlens.operators.quantiles import approx_group_quantiles, group_quartiles, range_parts, with_fences
 from viewerlens.plans.activity import CH, GM, content_mix
 from viewerlens.session import checkpoint_dir
 from viewerlens.plans.common import query_runner
@@ -201,10 +201,11 @@ def loyalty_scores(t: SourceTables, s: ScoringSettings) -> DataFrame:
     """Standardised loyalty score per name and its Low / Medium / High tier among all scored names."""
     raw = raw_loyalty(t, s).withColumn(
         "final_loyalty_score", (F.col("score") - F.lit(s.score_center)) / F.lit(s.score_scale))
-    # Fix the scored population once: the tier edges and the tiers read the same rows.
-    checkpoint_dir(raw.sparkSession)
-    raw = raw.checkpoint(eager=True)
-    edges = tier_edges(raw, "final_loyalty_score", s.tier_quantiles, min_distinct=len(TIER_LABELS))
+    # Fix the scored population once, range-partitioned on the score: the tier
+    # edges are read off its partitions and the tiers are assigned to the same rows.
+    raw = range_parts(raw, "final_loyalty_score", part="_part")
+    edges = tier_edges(raw, "final_loyalty_score", s.tier_quantiles, min_distinct=len(TIER_LABELS),
+                       part="_part")
     tiered = assign_tiers(raw, "final_loyalty_score", edges, "loyalty_category", TIER_LABELS)
     # One row per scored name, written once: later plans read it without re-deriving the edges.
     return (tiered.select("name", "loyalty_category", "final_loyalty_score", "mean", "std", "score")
