@@ -16,7 +16,8 @@ SCALES = os.environ.get("VIEWERLENS_TEST_SCALES", "sf0.01,odd").split(",")
 def _rank_ok(sorted_vals, value, p, tol):
     n = len(sorted_vals)
     target = p * (n - 1)
-    idx = np.nonzero(sorted_vals == value)[0]
+    # The two engines may round a computed score differently in the last bit.
+    idx = np.nonzero(np.isclose(sorted_vals, value, rtol=1e-12, atol=0.0))[0]
     return len(idx) > 0 and np.min(np.abs(idx - target)) <= max(tol, 1.0)
 
 

@@ -396,16 +396,24 @@ SELECT name, mean, std, score, (score - 3.119576806) / 1.62 AS final_loyalty_sco
 FROM sc WHERE score IS NOT NULL
 """
 
-LOYALTY_TIER_EDGES_SQL = f"""
+def tier_edges_sql(scores: str) -> str:
+    """The tier-edge row over the relation ``scores`` (a name or a parenthesised query with alias)."""
+    return f"""
 SELECT count(final_loyalty_score) AS n_scores, count(DISTINCT final_loyalty_score) AS distinct_scores,
        quantile_cont(final_loyalty_score, 0.2) AS q20, quantile_cont(final_loyalty_score, 0.5) AS q50,
        min(final_loyalty_score) FILTER (WHERE isfinite(final_loyalty_score)) AS min_score,
        max(final_loyalty_score) FILTER (WHERE isfinite(final_loyalty_score)) AS max_score,
        CASE WHEN count(DISTINCT final_loyalty_score) >= 3 THEN 'quantile' ELSE 'two_bin' END AS rule
-FROM ({LOYALTY_RAW_SQL}) r
+FROM {scores}
 """
 
+
+LOYALTY_TIER_EDGES_SQL = tier_edges_sql(f"({LOYALTY_RAW_SQL}) r")
+
+# The scores are computed once (a materialized CTE) and both the rows and the
+# edges read them, so a score equal to an edge is compared with itself.
 LOYALTY_SCORES_SQL = f"""
+WITH r AS MATERIALIZED ({LOYALTY_RAW_SQL}), e AS ({tier_edges_sql("r")})
 SELECT r.name,
        CASE WHEN r.final_loyalty_score = 'inf'::DOUBLE THEN 'High'
             WHEN e.rule = 'quantile' THEN
@@ -415,14 +423,15 @@ SELECT r.name,
             WHEN r.final_loyalty_score <= (e.min_score + e.max_score) / 2 THEN 'Low'
             ELSE 'High' END AS loyalty_category,
        r.final_loyalty_score, r.mean, r.std, r.score
-FROM ({LOYALTY_RAW_SQL}) r, ({LOYALTY_TIER_EDGES_SQL}) e
+FROM r, e
 """
 
 EQUAL_WIDTH_TIERS_SQL = f"""
+WITH r AS MATERIALIZED ({LOYALTY_RAW_SQL}), e AS ({tier_edges_sql("r")})
 SELECT r.name, r.final_loyalty_score,
        CASE WHEN r.final_loyalty_score = 'inf'::DOUBLE THEN 'High'
             WHEN r.final_loyalty_score <= (e.min_score + e.max_score) / 2 THEN 'Low' ELSE 'High' END AS tier
-FROM ({LOYALTY_RAW_SQL}) r, ({LOYALTY_TIER_EDGES_SQL}) e
+FROM r, e
 """
 
 SCORE_SCALE_FIT_SQL = f"""

@@ -18,6 +18,10 @@ TABLES = ("stream_peeks", "channels", "games", "game_genres", "title_sets")
 def duckdb_frame(base_dir: str, sql: str) -> pd.DataFrame:
     import duckdb
     con = duckdb.connect()
+    # One thread fixes the order of floating-point sums, so a subquery the SQL
+    # evaluates twice (scores and their tier edges) yields identical doubles and
+    # a score tied with an edge falls on the same side every run.
+    con.execute("SET threads = 1")
     for name in TABLES:
         path = os.path.join(base_dir, f"{name}.parquet")
         if os.path.exists(path):
