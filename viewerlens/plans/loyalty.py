@@ -197,8 +197,8 @@ def raw_loyalty(t: SourceTables, s: ScoringSettings) -> DataFrame:
             .where(F.col("score").isNotNull()).select("name", "mean", "std", "score"))
 
 
-def loyalty_scores(t: SourceTables, s: ScoringSettings) -> DataFrame:
-    """Standardised loyalty score per name and its Low / Medium / High tier among all scored names."""
+def _scores_and_edges(t: SourceTables, s: ScoringSettings) -> tuple[DataFrame, DataFrame]:
+    """The scored names range-partitioned on the final score (checkpointed), and their tier-edge row."""
     raw = raw_loyalty(t, s).withColumn(
         "final_loyalty_score", (F.col("score") - F.lit(s.score_center)) / F.lit(s.score_scale))
     # Fix the scored population once, range-partitioned on the score: the tier
@@ -206,6 +206,12 @@ def loyalty_scores(t: SourceTables, s: ScoringSettings) -> DataFrame:
     raw = range_parts(raw, "final_loyalty_score", part="_part")
     edges = tier_edges(raw, "final_loyalty_score", s.tier_quantiles, min_distinct=len(TIER_LABELS),
                        part="_part")
+    return raw, edges
+
+
+def loyalty_scores(t: SourceTables, s: ScoringSettings) -> DataFrame:
+    """Standardised loyalty score per name and its Low / Medium / High tier among all scored names."""
+    raw, edges = _scores_and_edges(t, s)
     tiered = assign_tiers(raw, "final_loyalty_score", edges, "loyalty_category", TIER_LABELS)
     # One row per scored name, written once: later plans read it without re-deriving the edges.
     return (tiered.select("name", "loyalty_category", "final_loyalty_score", "mean", "std", "score")
@@ -214,8 +220,7 @@ def loyalty_scores(t: SourceTables, s: ScoringSettings) -> DataFrame:
 
 def loyalty_tier_edges(t: SourceTables, s: ScoringSettings) -> DataFrame:
     """The population statistics that decide the tiers, with the rule that applies."""
-    scores = loyalty_scores(t, s)
-    e = tier_edges(scores, "final_loyalty_score", s.tier_quantiles, min_distinct=len(TIER_LABELS))
+    _, e = _scores_and_edges(t, s)
     return e.select("n_scores", "distinct_scores", F.col("q_0").alias("q20"), F.col("q_1").alias("q50"),
                     "min_score", "max_score", "rule")
 
