@@ -7,6 +7,7 @@ import io
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,7 +161,7 @@ def capture_history(captures: DataFrame) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), RUN_ROWS):
                 rows = batch.slice(start, RUN_ROWS)
-                runs.append(rows.take(pa.compute.sort_indices(rows, [(c, "ascending") for c in order])))
+                runs.append(rows.take(pc.sort_indices(rows, [(c, "ascending") for c in order])))
         heads = [zip(*(run.column(c).to_pylist() for c in order), [k] * len(run), range(len(run))) for k, run in enumerate(runs)]
         places = [row[-2:] for row in LoserTree(heads)]
         if places:
