@@ -21,6 +21,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
+LETTER_BREAKS = np.array([b < 0x80 and not chr(b).isalpha() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _M1, _M2, _M3 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
@@ -42,14 +43,14 @@ class Words:
     ends: np.ndarray
     first: np.ndarray  # index of each text's first word, plus the total at the end
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word."""
+    def hashes(self, first: int | None = None) -> np.ndarray:
+        """A 64-bit hash of every word, or of its ``first`` bytes."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight = np.ndarray((len(self.data) + 1,), "<u8", buffer=padded, strides=(1,))
-        length = self.ends - self.starts
+        length = np.minimum(self.ends - self.starts, first or len(self.data))
         h = length.astype(np.uint64) * _M3 + _M1
         for i in np.flatnonzero(length > LONG_WORD):
-            word = self.data[self.starts[i]:self.ends[i]].tobytes()
+            word = self.data[self.starts[i]:self.starts[i] + length[i]].tobytes()
             h[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
         left = np.flatnonzero(length <= LONG_WORD)
         at, rest = self.starts[left], length[left]
@@ -64,8 +65,11 @@ class Words:
         return self.data[self.starts[i]:self.ends[i]].tobytes()
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Split every text into words; null texts have none. ``lower`` maps A-Z to a-z first."""
+def split_words(texts: pa.Array, lower: bool = False, breaks: np.ndarray = _SEPARATOR) -> Words:
+    """Split every text into words; null texts have none.
+
+    ``lower`` maps A-Z to a-z first; ``breaks`` tells the bytes that separate words.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
@@ -73,7 +77,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     offsets = offsets - offsets[0]
     if lower:
         data = _LOWER[data]
-    inside = ~_SEPARATOR[data]
+    inside = ~breaks[data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
