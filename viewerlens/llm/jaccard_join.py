@@ -87,6 +87,15 @@ class JaccardJoin:
         none = described.where("set_id is null")
         return some.unionByName(none.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
+    def representatives(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``docs`` with the smallest doc_id of their component, all columns kept.
+
+        Of rows that repeat a doc_id one stays. Rows with a null doc_id all stay.
+        """
+        copies = written(self.components(docs).where("doc_id <> component_id").select("doc_id").distinct(), "copies")
+        rows = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").select(docs.columns)
+        return rows.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+
     def _linked(self):
         return F.expr(f"100 * common >= {self.percent} * (na + nb - common)")
 

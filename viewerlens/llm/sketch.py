@@ -41,6 +41,7 @@ def summed_vector(df: DataFrame, length: int, count: Callable[[Iterator[pa.Recor
     sums = df.mapInArrow(blocks, schema).groupBy("block", "part").applyInArrow(add, schema)
     sums = sums.groupBy("block").applyInArrow(add, schema)
     out = np.zeros(-(-length // BLOCK) * BLOCK, np.int64)
-    for row in sums.toArrow().to_pylist():
-        out[row["block"] * BLOCK:(row["block"] + 1) * BLOCK] = row["counts"]
+    table = sums.toArrow()
+    for block, counts in zip(table["block"].to_pylist(), table["counts"]):
+        out[block * BLOCK:(block + 1) * BLOCK] = counts.values.to_numpy()
     return out[:length]

@@ -146,6 +146,13 @@ def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where("toxic is not null"), "doc_id")
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the classifier, trained on all ``labels``, doesn't find toxic."""
+    model = Toxicity()
+    scored = model.score(docs, model.train(labelled_documents(docs, labels)))
+    return scored.where("toxicity < 0.5").select(docs.columns)
+
+
 def document_toxicity_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of all documents; a fifth of the labels, by hash of the doc_id, is held out of training."""
     base = base_dir.rstrip("/")
