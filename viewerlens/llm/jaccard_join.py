@@ -67,8 +67,19 @@ class JaccardJoin:
         wide = written(wide, "wide-regions")
         ids = near.select(F.explode(F.array("a", "b")).alias("doc_id")).union(wide.select("id")).distinct()
         sets = written(self._sets(docs.select("doc_id", "text").join(ids, "doc_id")), "sets")
-        links = written(self._measure(near, sets).where(self._linked()).select("a", "b"), "links")
-        return described.select("doc_id", "set_id", "n_shingles"), self._recurse(wide, sets, links)
+        near = written(near, "near")
+        # First each set meets the smallest that it shares a region with. This joins most groups of near copies.
+        heads = wide.groupBy("cell").agg(F.min(F.struct("id", "n")).alias("p"))
+        meet = wide.join(written(heads, "heads"), "cell").where("id > p.id").select(F.col("p.id").alias("a"), F.col("id").alias("b"), F.col("p.n").alias("na"), F.col("n").alias("nb"))
+        first = near.unionByName(meet).where(self._sized("na", "nb")).groupBy("b").agg(F.min(F.struct("a", "na", "nb")).alias("p"))
+        links = written(self._measure(first.select("p.a", "b", "p.na", "p.nb"), sets).where(self._linked()).select("a", "b"), "links")
+        links = self._recurse(wide, sets, links)
+        # Pairs that are of one component by now need no comparison.
+        known = written(connected_components(links), "known")
+        part = lambda side: known.select(F.col("node").alias(side), F.col("component").alias(f"{side}_part"))
+        apart = near.join(part("a"), "a", "left").join(part("b"), "b", "left").where("coalesce(a_part, a) <> coalesce(b_part, b)")
+        last = self._measure(apart.select("a", "b", "na", "nb"), sets).where(self._linked()).select("a", "b")
+        return described.select("doc_id", "set_id", "n_shingles"), links.unionByName(written(last, "links"))
 
     def components(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, n_shingles, component_id)``, one row per row of ``docs (doc_id, text)``.
@@ -96,6 +107,10 @@ class JaccardJoin:
         rows = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").select(docs.columns)
         return rows.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
 
+    def _sized(self, a: str, b: str) -> str:
+        """Whether two sets' sizes allow a link."""
+        return f"100 * least({a}, {b}) >= {self.percent} * greatest({a}, {b})"
+
     def _linked(self):
         return F.expr(f"100 * common >= {self.percent} * (na + nb - common)")
 
@@ -221,41 +236,37 @@ class JaccardJoin:
     def _recurse(self, members: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
         """Join the regions ``(cell, id, n)`` by way of pivot documents until no set is left to compare.
 
-        The first pivot of a region is measured against all its sets, and these distances
-        serve the triangle inequality from then on. A region is finished when its sets
-        are of one component. Otherwise all sets outside its largest component become
-        pivots, more in each round, and leave the region when measured.
+        A region is finished when its sets are of one component. Otherwise the sets outside
+        its largest component become pivots, more in each round, and leave the region
+        when they are measured against all sets of other components. The distances from a
+        region's first pivot serve the triangle inequality from then on.
         """
         radius = 1 - self.percent / 100 + 1e-9
-        members = members.select("cell", "id", "n", F.lit(None).cast("double").alias("far"), F.lit(0).cast("long").alias("part"))
-        others, pivots_each = "true", 1
-        while not members.isEmpty():
+        members, pivots_each = members.withColumn("far", F.lit(None).cast("double")), 1
+        while True:
+            known = connected_components(links).select(F.col("node").alias("id"), "component")
+            placed = written(members.join(known, "id", "left").withColumn("component", F.coalesce("component", "id")), "placed")
+            parts = placed.groupBy("cell", "component").agg(F.count("*").alias("k")).groupBy("cell").agg(
+                F.count("*").alias("parts"), F.max(F.struct("k", "component")).alias("most"))
+            members = written(placed.join(written(parts.where("parts > 1").select("cell", F.col("most.component").alias("most")), "parts"), "cell"), "members")
+            if members.isEmpty():
+                return links
             slot = F.expr(f"pmod(xxhash64(id), {pivots_each})")
-            pivots = written(members.where("part is not null").groupBy("cell", slot.alias("slot"))
-                             .agg(F.min(F.struct("id", "n", "far", "part")).alias("p"))
-                             .select("cell", *(F.col(f"p.{c}").alias(f"p_{c}") for c in ("id", "n", "far", "part"))), "pivots")
-            pairs = members.join(pivots, "cell").where(
-                f"id <> p_id and {others} and 100 * least(n, p_n) >= {self.percent} * greatest(n, p_n)"
-                f" and not coalesce(abs(far - p_far) > {radius}, false)")
+            pivots = written(members.where("component <> most").groupBy("cell", slot.alias("slot"))
+                             .agg(F.min(F.struct("id", "n", "far", "component")).alias("p"))
+                             .select("cell", *(F.col(f"p.{c}").alias(f"p_{c}") for c in ("id", "n", "far", "component"))), "pivots")
+            pairs = members.join(pivots, "cell").where("component <> p_component").where(self._sized("n", "p_n")).where(
+                f"not coalesce(abs(far - p_far) > {radius}, false)")
             pairs = pairs.select(F.col("p_id").alias("a"), F.col("id").alias("b"), F.col("p_n").alias("na"), F.col("n").alias("nb"))
-            found = written(self._measure(pairs.distinct(), sets).withColumn("d", 1 - F.col("common") / (F.col("na") + F.col("nb") - F.col("common")))
-                            .withColumn("linked", self._linked()), "measured")
-            links = links.unionByName(found.where("linked").select("a", "b"))
+            found = written(self._measure(pairs.distinct(), sets), "measured")
+            links = links.unionByName(found.where(self._linked()).select("a", "b"))
             rest = members.join(pivots.select("cell", F.col("p_id").alias("id")), ["cell", "id"], "left_anti")
-            if others == "true":
-                first = found.select(F.col("a").alias("p_id"), F.col("b").alias("id"), "d").groupBy("p_id", "id").agg(F.min("d").alias("d"))
-                rest = (rest.join(pivots.select("cell", "p_id"), "cell").join(first, ["p_id", "id"], "left")
-                        .select("cell", "id", "n", F.col("d").alias("far")))
-            known = connected_components(links).select(F.col("node").alias("id"), "component")
-            rest = written(rest.select("cell", "id", "n", "far").join(known, "id", "left")
-                           .withColumn("component", F.coalesce("component", "id")), "rest")
-            parts = rest.groupBy("cell", "component").agg(F.count("*").alias("k")).groupBy("cell").agg(
-                F.count("*").alias("parts"), F.max(F.struct("k", "component")).alias("most"))
-            # A null part marks the sets of the largest component, which need not become pivots.
-            members = written(rest.join(parts.where("parts > 1"), "cell").select(
-                "cell", "id", "n", "far", F.expr("if(component = most.component, null, component)").alias("part")), "members")
-            others, pivots_each = "not part <=> p_part", pivots_each * 4
-        return links
+            if pivots_each == 1:
+                rest = rest.drop("far")
+                far = found.select(F.col("a").alias("p_id"), F.col("b").alias("id"), F.expr("1 - common / (na + nb - common)").alias("d"))
+                rest = rest.join(pivots.select("cell", "p_id"), "cell").join(far.groupBy("p_id", "id").agg(F.min("d").alias("far")), ["p_id", "id"], "left").select(
+                    "cell", "id", "n", "far")
+            members, pivots_each = rest.select("cell", "id", "n", "far"), pivots_each * 4
 
 
 def document_components_query(spark: SparkSession, base_dir: str) -> DataFrame:
