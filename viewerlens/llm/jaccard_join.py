@@ -9,8 +9,7 @@ With d(x, y) = 1 - |x & y| / |x | y| and the join radius r = 1 - threshold:
   nearest subset of x in the region of its i-th shingle is i / |x|. So x is copied
   into each region within r of it, its first floor(r |x|) + 1 or fewer, and every
   linked pair meets in the region of its common part.
-* **Recursion.** A region with few sets compares them directly. A larger one elects
-  a pivot document and measures all its sets against it. Sets within r of the pivot
+* **Recursion.** A region elects a pivot document and measures its sets against it. Sets within r of the pivot
   are linked through it and need no comparison among themselves. Sets that remain
   in other components become pivots in turn, and the triangle inequality leaves out
   the comparisons with sets that lie too far away.
@@ -46,7 +45,6 @@ class JaccardJoin:
 
     words: int = 5
     percent: int = 75
-    leaf: int = 8  # a region of so many sets is compared directly
     frequent: int = 50_000  # regions that may be larger never meet in one task
 
     def links(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,25 +59,16 @@ class JaccardJoin:
                         F.first("cells").alias("cells"), F.first("wide").alias("wide")))
         entries = described.agg(F.coalesce(F.sum(F.size("cells")), F.lit(0))).first()[0]
         met = written(self._regions(classes, 1 + entries // BUCKET_ENTRIES), "regions")
-        near = met.where("cell is null").select("a", "b", "na", "nb").distinct()
-        wide = met.where("cell is not null").select("cell", F.col("a").alias("id"), F.col("na").alias("n")).unionByName(
-            classes.select(F.explode("wide").alias("cell"), "id", "n"))
-        wide = written(wide, "wide-regions")
-        ids = near.select(F.explode(F.array("a", "b")).alias("doc_id")).union(wide.select("id")).distinct()
+        members = met.unionByName(classes.select(F.explode("wide").alias("cell"), "id", "n"))
+        members = written(members, "members")
+        ids = members.select(F.col("id").alias("doc_id")).distinct()
         sets = written(self._sets(docs.select("doc_id", "text").join(ids, "doc_id")), "sets")
-        near = written(near, "near")
         # First each set meets the smallest that it shares a region with. This joins most groups of near copies.
-        heads = wide.groupBy("cell").agg(F.min(F.struct("id", "n")).alias("p"))
-        meet = wide.join(written(heads, "heads"), "cell").where("id > p.id").select(F.col("p.id").alias("a"), F.col("id").alias("b"), F.col("p.n").alias("na"), F.col("n").alias("nb"))
-        first = near.unionByName(meet).where(self._sized("na", "nb")).groupBy("b").agg(F.min(F.struct("a", "na", "nb")).alias("p"))
+        heads = written(members.groupBy("cell").agg(F.min(F.struct("id", "n")).alias("p")), "heads")
+        first = members.join(heads, "cell").where("id > p.id").where(self._sized("n", "p.n")).groupBy(F.col("id").alias("b")).agg(
+            F.min(F.struct(F.col("p.id").alias("a"), F.col("p.n").alias("na"), F.col("n").alias("nb"))).alias("p"))
         links = written(self._measure(first.select("p.a", "b", "p.na", "p.nb"), sets).where(self._linked()).select("a", "b"), "links")
-        links = self._recurse(wide, sets, links)
-        # Pairs that are of one component by now need no comparison.
-        known = written(connected_components(links), "known")
-        part = lambda side: known.select(F.col("node").alias(side), F.col("component").alias(f"{side}_part"))
-        apart = near.join(part("a"), "a", "left").join(part("b"), "b", "left").where("coalesce(a_part, a) <> coalesce(b_part, b)")
-        last = self._measure(apart.select("a", "b", "na", "nb"), sets).where(self._linked()).select("a", "b")
-        return described.select("doc_id", "set_id", "n_shingles"), links.unionByName(written(last, "links"))
+        return described.select("doc_id", "set_id", "n_shingles"), self._recurse(members, sets, links)
 
     def components(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, n_shingles, component_id)``, one row per row of ``docs (doc_id, text)``.
@@ -150,9 +139,7 @@ class JaccardJoin:
         return docs.mapInArrow(describe, "doc_id long, set_id binary, n_shingles long, cells array<bigint>, wide array<bigint>")
 
     def _regions(self, classes: DataFrame, buckets: int) -> DataFrame:
-        """Bring the sets of a region together: pairs ``(a, b)`` of small regions, and ``(cell, a)`` of larger ones."""
-        percent, leaf = self.percent, self.leaf
-
+        """``(cell, id, n)`` of all regions that several sets are in, one of each in a bucket that have the same sets."""
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 cells, lengths = flat_lists(batch.column("cells"))
@@ -171,29 +158,16 @@ class JaccardJoin:
             at = np.flatnonzero(np.diff(cell, prepend=cell[0] - 1 if cell[0] > -2**63 else 1)) if len(cell) else np.zeros(0, int)
             run = np.diff(at, append=len(cell))
             at, run = at[run > 1], run[run > 1]
-            out = [np.zeros((0, 5), np.int64)]
             if len(at):  # regions with the same sets need one look
                 prefix = np.concatenate([[np.uint64(0)], np.cumsum(mix(mix(one.view(np.uint64)) + np.uint64(1)))])
                 who = prefix[at + run] - prefix[at]
                 _, keep = np.unique(np.stack([who, run.astype(np.uint64)]), axis=1, return_index=True)
                 at, run = at[keep], run[keep]
-            for k in np.unique(run[run <= leaf]):
-                i, j = np.triu_indices(k, 1)
-                a, b = (at[run == k][:, None] + i).ravel(), (at[run == k][:, None] + j).ravel()
-                fit = 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
-                a, b = a[fit], b[fit]
-                out.append(np.stack([np.zeros_like(a), one[a], one[b], size[a], size[b]], axis=1))
-            pairs = np.unique(np.concatenate(out), axis=0)
-            big = np.concatenate([np.arange(a, a + k) for a, k in zip(at[run > leaf], run[run > leaf])] or [np.zeros(0, int)])
-            column = lambda x, y: pa.array(np.concatenate([x, y]))
-            none = np.zeros_like(big)
-            return pa.table({
-                "cell": pa.array(np.concatenate([pairs[:, 0], cell[big]]), mask=np.arange(len(pairs) + len(big)) < len(pairs)),
-                "a": column(pairs[:, 1], one[big]), "b": column(pairs[:, 2], none),
-                "na": column(pairs[:, 3], size[big]), "nb": column(pairs[:, 4], none)})
+            rows = np.repeat(at - np.cumsum(run) + run, run) + np.arange(run.sum())
+            return pa.table({"cell": cell[rows], "id": one[rows], "n": size[rows]})
 
         return (classes.select("id", "n", "cells").mapInArrow(deal, "bucket long, cells array<bigint>, ids array<bigint>, sizes array<bigint>")
-                .groupBy("bucket").applyInArrow(meet, "cell long, a long, b long, na long, nb long"))
+                .groupBy("bucket").applyInArrow(meet, "cell long, id long, n long"))
 
     def _sets(self, docs: DataFrame) -> DataFrame:
         """``(id, shingles)`` of the given documents."""

@@ -16,7 +16,6 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,10 +105,10 @@ class SubstringDedup:
         """Finish the documents that share no anchor; hand on the texts of the others."""
         def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                shared = batch.column("anchors").is_valid()
-                words = [None if s else (t or "").encode().split() for s, t in zip(shared.to_pylist(), batch.column("text").to_pylist())]
+                shared, texts = batch.column("anchors").is_valid().to_pylist(), batch.column("text").to_pylist()
+                words = [None if s else (t or "").encode().split() for s, t in zip(shared, texts)]
                 yield pa.record_batch({
-                    "doc_id": batch.column("doc_id"), "text": pc.if_else(shared, batch.column("text"), None), "anchors": batch.column("anchors"),
+                    "doc_id": batch.column("doc_id"), "text": pa.array([t if s else None for s, t in zip(shared, texts)], pa.string()), "anchors": batch.column("anchors"),
                     "n_words": pa.array([None if w is None else len(w) for w in words], pa.int64()),
                     "kept": pa.array([None if w is None else joined(w, digest) for w in words], pa.string())})
         return look
