@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import worked_example
 from tests.conftest import data_dir
 from viewerlens import schemas
 from viewerlens.plans import loads
@@ -44,12 +45,12 @@ def test_genre_lookup_from_csv_equals_table(spark, tmp_path):
 
 def test_sample_batch_load_rerun_is_stable(spark, tmp_path):
     batch = spark.read.schema(schemas.STREAM_PEEKS).parquet(os.path.join(data_dir("odd"), "stream_peeks.parquet"))
-    table, quarantine = str(tmp_path / "samples"), str(tmp_path / "quarantine")
-    first = sorted(loads.load_sample_batch(batch, table, quarantine).collect(), key=str)
-    second = loads.load_sample_batch(batch, table, quarantine)
+    table = str(tmp_path / "samples")
+    first = sorted(loads.load_sample_batch(batch, table).table.collect(), key=str)
+    again = loads.load_sample_batch(batch, table)
+    second, bad = again.table, again.quarantine
     assert sorted(second.collect(), key=str) == first
     assert_same_rows(second, duckdb_frame(data_dir("odd"), loads.SAMPLE_BATCH_LOAD_SQL))
-    bad = spark.read.parquet(quarantine)
     assert bad.where((F.col("viewers") >= 0) & (F.col("ingested_at") >= F.col("pulled_at"))).count() == 0
 
 
@@ -104,7 +105,33 @@ def test_sample_batch_replaces_only_its_days(spark, tmp_path):
     d1, d2 = dt.datetime(2024, 2, 1, 10), dt.datetime(2024, 2, 2, 10)
     first = spark.createDataFrame([(1, 1, 5, d1, d1), (1, 1, 6, d2, d2)], schemas.STREAM_PEEKS)
     second = spark.createDataFrame([(1, 1, 7, d2, d2)], schemas.STREAM_PEEKS)
-    table, quarantine = str(tmp_path / "samples"), str(tmp_path / "quarantine")
-    loads.load_sample_batch(first, table, quarantine)
-    out = loads.load_sample_batch(second, table, quarantine)
+    table = str(tmp_path / "samples")
+    loads.load_sample_batch(first, table)
+    out = loads.load_sample_batch(second, table).table
     assert sorted((r.day, r.viewers) for r in out.collect()) == [(d1.date(), 5), (d2.date(), 7)]
+
+
+def test_sample_batch_leaves_no_stale_rows(spark, tmp_path):
+    import datetime as dt
+    # Made-up readings: one day turns all invalid, the other is corrected.
+    d1, d2 = dt.datetime(2024, 2, 1, 10), dt.datetime(2024, 2, 2, 10)
+    load = lambda a, b: loads.load_sample_batch(
+        spark.createDataFrame([(1, 1, a, d1, d1), (1, 1, b, d2, d2)], schemas.STREAM_PEEKS), str(tmp_path / "samples"))
+    load(5, -1)
+    res = load(-1, 6)
+    assert [(r.day, r.viewers) for r in res.table.collect()] == [(d2.date(), 6)]
+    assert [(r.day, r.viewers) for r in res.quarantine.collect()] == [(d1.date(), -1)]
+
+
+def test_refresh_keeps_the_old_table_when_counting_fails(spark, tmp_path, monkeypatch):
+    t = worked_example(spark)
+    target = VersionedParquetTable(str(tmp_path / "card"))
+    target.replace(spark.createDataFrame([(1,)], "old int"))
+
+    def fail(*_):
+        raise RuntimeError("made up for the test")
+
+    monkeypatch.setattr(loads, "stage_counts", fail)
+    with pytest.raises(RuntimeError):
+        loads.refresh_scorecard(t, ScoringSettings(), [target])
+    assert target.read(spark).columns == ["old"]

@@ -43,3 +43,12 @@ def test_stream_resumes_without_loss(spark, arriving, name):
     parts[1].repartition(3).write.mode("append").parquet(src)
     got = run(spark, source, root)
     assert_same_rows(got, duckdb_frame(data_dir(SCALE), sql))
+
+
+@pytest.mark.parametrize("parts", [0, 3])
+def test_stream_reads_one_file_or_a_folder(spark, tmp_path, parts):
+    source = os.path.join(data_dir("sf0.001"), "stream_peeks.parquet")
+    if parts:
+        spark.read.parquet(source).repartition(parts).write.parquet(str(tmp_path / "stream_peeks.parquet"))
+    got = jobs.stream_live_now_query(spark, str(tmp_path) if parts else data_dir("sf0.001"))
+    assert_same_rows(got, duckdb_frame(data_dir("sf0.001"), jobs.STREAM_LIVE_NOW_SQL))

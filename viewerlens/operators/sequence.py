@@ -48,18 +48,19 @@ def with_gap_sessions(df: DataFrame, key: Sequence[str], ts: str, gap_seconds: i
     over ``(key, bucket)``; whether a bucket's first row starts a session, and
     which session earlier rows continue, come from a per-bucket summary.
     """
-    limit = gap_seconds * 1_000_000
+    # Wall-clock differences, which no session time zone changes.
+    limit = F.make_dt_interval(secs=F.lit(gap_seconds))
     b = df.withColumn("_bucket", bucket)
     inner = Window.partitionBy(*key, "_bucket").orderBy(ts)
     prev = F.lag(ts).over(inner)
-    b = b.withColumn("_start_in", F.when(F.timestamp_diff("MICROSECOND", prev, F.col(ts)) > limit, F.col(ts)))
+    b = b.withColumn("_start_in", F.when(F.col(ts) - prev > limit, F.col(ts)))
     b = b.withColumn("_run_in", F.max("_start_in").over(inner.rowsBetween(Window.unboundedPreceding, 0)))
     summary = b.groupBy(*key, "_bucket").agg(
         F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max("_start_in").alias("_last_in"))
     over = Window.partitionBy(*key).orderBy("_bucket")
     prev_last = F.lag("_last").over(over)
     summary = summary.withColumn(
-        "_first_starts", prev_last.isNull() | (F.timestamp_diff("MICROSECOND", prev_last, F.col("_first")) > limit))
+        "_first_starts", prev_last.isNull() | (F.col("_first") - prev_last > limit))
     summary = summary.withColumn(
         "_bucket_start", F.coalesce("_last_in", F.when(F.col("_first_starts"), F.col("_first"))))
     summary = summary.withColumn(

@@ -19,6 +19,7 @@ from viewerlens.plans.scorecard import channel_scorecard, stage_counts
 from viewerlens.plans.variety import genre_lookup
 from viewerlens.session import checkpoint_dir, work_path
 from viewerlens.settings import ScoringSettings
+from viewerlens.sources.csv import read_genre_csv, write_genre_csv
 from viewerlens.sources.sinks import VersionedParquetTable
 from viewerlens.sources.tables import SourceTables, load_tables, read_table
 
@@ -34,8 +35,10 @@ def load_genre_lookup(raw: DataFrame, target: VersionedParquetTable) -> DataFram
 
 
 def genre_lookup_load_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = read_table(spark, base_dir, "game_genres")
-    return load_genre_lookup(raw, VersionedParquetTable(work_path(spark, "genre_lookup")))
+    """Write the lookup in the CSV form that it is kept in, and load it from there."""
+    path = work_path(spark, "genre_csv")
+    write_genre_csv(read_table(spark, base_dir, "game_genres"), path)
+    return load_genre_lookup(read_genre_csv(spark, path), VersionedParquetTable(work_path(spark, "genre_lookup")))
 
 
 # -- channel dimension -------------------------------------------------------------------
@@ -76,32 +79,27 @@ def invalid_sample(df: DataFrame) -> F.Column:
     return F.coalesce((F.col("viewers") < 0) | (F.col("ingested_at") < F.col("pulled_at")), F.lit(False))
 
 
-SAMPLE_TABLE = T.StructType([*schemas.STREAM_PEEKS.fields, T.StructField("day", T.DateType())])
+SAMPLE_TABLE = T.StructType([*schemas.STREAM_PEEKS.fields, T.StructField("valid", T.BooleanType()), T.StructField("day", T.DateType())])
 
 
-def load_sample_batch(batch: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+def load_sample_batch(batch: DataFrame, table_path: str) -> LoadResult:
     """Load raw sample files into the day-partitioned sample table; safe to rerun.
 
-    Invalid rows are appended to the quarantine folder of the batch's days
-    (replaced by day as well, so a rerun does not repeat them). Valid rows that
-    agree in all five columns count once. Only the days present in the batch
-    are replaced (dynamic partition overwrite), other days stay as they are.
+    Rows that agree in all five columns count once. Invalid rows stay in the table's day
+    with ``valid`` false and make up the quarantine. So a batch replaces all that the table
+    has of its days, also when a day's rows are now all valid or all invalid, and leaves
+    other days as they are. A large day is written by several tasks.
     """
-    spark = batch.sparkSession
-    day = F.to_date("pulled_at").alias("day")
-    tagged = batch.select(*schemas.STREAM_PEEKS.fieldNames(), day).withColumn("_bad", invalid_sample(batch))
-    (tagged.where("_bad").drop("_bad").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(quarantine_path))
-    valid = tagged.where(~F.col("_bad")).drop("_bad").dropDuplicates()
-    (valid.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = batch.select(*schemas.STREAM_PEEKS.fieldNames(), (~invalid_sample(batch)).alias("valid"),
+                        F.to_date("pulled_at").alias("day")).dropDuplicates()
+    (rows.hint("rebalance", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table_path))
-    return spark.read.schema(SAMPLE_TABLE).parquet(table_path)
+    table = batch.sparkSession.read.schema(SAMPLE_TABLE).parquet(table_path)
+    return LoadResult(table.where("valid").drop("valid"), table.where("not valid").drop("valid"))
 
 
 def sample_batch_load_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = work_path(spark, "sample_batch")
-    return load_sample_batch(read_table(spark, base_dir, "stream_peeks"), f"{root}/samples",
-                             f"{root}/quarantine")
+    return load_sample_batch(read_table(spark, base_dir, "stream_peeks"), work_path(spark, "sample_batch")).table
 
 
 # -- scorecard publish and refresh -------------------------------------------------------
@@ -127,14 +125,19 @@ def scorecard_publish_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refresh_scorecard(t: SourceTables, s: ScoringSettings, targets, counts_target=None) -> DataFrame:
-    """The scheduled run: score every channel, report stage counts, replace the published tables."""
-    result = publish_scorecard(channel_scorecard(t, s), targets)
-    counts = stage_counts(t, s)
-    if counts_target is not None:
-        counts_target.replace(counts)
+    """The scheduled run: score every channel, report stage counts, and last replace the published tables.
+
+    Scores and counts are complete before any published table is touched, so a failure
+    in either leaves the old ones in place.
+    """
+    checkpoint_dir(t.stream_peeks.sparkSession)
+    card = channel_scorecard(t, s).checkpoint(eager=True)
+    counts = stage_counts(t, s).checkpoint(eager=True)
     for row in counts.collect():
         log.info("stage %s: %d rows", row.stage, row.rows)
-    return result
+    if counts_target is not None:
+        counts_target.replace(counts)
+    return publish_scorecard(card, targets)
 
 
 def scorecard_refresh_query(spark: SparkSession, base_dir: str) -> DataFrame:

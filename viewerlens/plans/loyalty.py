@@ -259,7 +259,7 @@ def approx_loyalty_tier_edges(t: SourceTables, s: ScoringSettings, accuracy: int
     return agg.select("n_scores", F.col("_q")[0].alias("q20"), F.col("_q")[1].alias("q50"))
 
 
-def iterated_fence_trim(t: SourceTables, s: ScoringSettings, max_rounds: int = 1000) -> DataFrame:
+def iterated_fence_trim(t: SourceTables, s: ScoringSettings) -> DataFrame:
     """Repeat the fence trim per name until a round removes nothing.
 
     Each round is one distributed pass over the per-name frequency table of
@@ -273,7 +273,7 @@ def iterated_fence_trim(t: SourceTables, s: ScoringSettings, max_rounds: int = 1
     checkpoint_dir(t.stream_peeks.sparkSession)
     alive = alive.checkpoint(eager=True)
     rounds = alive.select("name").distinct().withColumn("rounds", F.lit(0))
-    for _ in range(max_rounds):
+    while True:  # every round but the last removes rows
         q = group_quartiles(alive, ["name"], "viewers", "freq")
         f = with_fences(q, "q_0", "q_1", s.fence_k).select("name", "lower_bound", "upper_bound")
         tagged = alive.join(f, "name").withColumn("_in", _inside())
@@ -288,7 +288,6 @@ def iterated_fence_trim(t: SourceTables, s: ScoringSettings, max_rounds: int = 1
                   .select("name", (F.col("rounds") + F.coalesce("_hit", F.lit(0))).alias("rounds"))
                   .checkpoint(eager=True))
         alive = tagged.where(F.col("_in")).select("name", "viewers", "freq").checkpoint(eager=True)
-    raise RuntimeError(f"fence trim did not settle in {max_rounds} rounds")
 
 
 # -- runners ---------------------------------------------------------------------------

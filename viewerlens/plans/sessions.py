@@ -73,8 +73,7 @@ def instants_with_previous(t: SourceTables, s: ScoringSettings) -> DataFrame:
     w = trailing_window(t.stream_peeks, s).where(F.col(GM).isNotNull() & F.col("viewers").isNotNull())
     inst = w.groupBy(CH, "pulled_at").agg(F.min(GM).alias(GM), F.min("viewers").alias("viewers"))
     p = with_previous(inst, [CH], "pulled_at", [GM, "viewers"], _day())
-    gap = F.timestamp_diff("MICROSECOND", F.col("prev_pulled_at"), F.col("pulled_at"))
-    close = gap <= s.session_gap_minutes * 60_000_000
+    close = F.col("pulled_at") - F.col("prev_pulled_at") <= F.make_dt_interval(mins=F.lit(s.session_gap_minutes))
     return p.withColumn("switch", F.col("prev_pulled_at").isNotNull() & close & (F.col(GM) != F.col(f"prev_{GM}")))
 
 

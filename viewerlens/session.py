@@ -6,7 +6,7 @@ The library never creates its own session inside a job; callers pass one in.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -48,7 +48,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return sc.getCheckpointDir() or current
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
         raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="viewerlens-ckpt-")
     sc.setCheckpointDir(folder)
@@ -59,7 +59,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh path for tables a job writes, under the shared folder."""
     root = checkpoint_dir(spark).rstrip("/")
     return "/".join([root, "viewerlens", *parts, uuid.uuid4().hex])
-
-
-def env_or(name: str, default: str) -> str:
-    return os.environ.get(name, default)

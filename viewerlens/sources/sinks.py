@@ -17,6 +17,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +56,10 @@ class VersionedParquetTable:
     def current_version(self, spark: SparkSession) -> str | None:
         try:
             commits = spark.read.schema("version string").json(self._commits)
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
         row = commits.agg(F.max("version").alias("v")).first()
         return row.v if row else None
 
@@ -86,15 +89,16 @@ class JdbcTable:
     def staging(self) -> str:
         return f"{self.table}__staging"
 
-    def swap_sql(self) -> list[str]:
-        return [f"DELETE FROM {self.table}", f"INSERT INTO {self.table} SELECT * FROM {self.staging}",
+    def swap_sql(self, columns: list[str]) -> list[str]:
+        names = ", ".join(f'"{c}"' for c in columns)
+        return [f"DELETE FROM {self.table}", f"INSERT INTO {self.table} ({names}) SELECT {names} FROM {self.staging}",
                 f"DROP TABLE {self.staging}"]
 
     def replace(self, df: DataFrame, columns: list[str] | None = None) -> None:
         out = df.select(*columns) if columns else df
         (out.write.mode("overwrite").option("batchsize", self.batchsize)
          .jdbc(self.url, self.staging, properties=self.properties))
-        self._run_in_transaction(df.sparkSession, self.swap_sql())
+        self._run_in_transaction(df.sparkSession, self.swap_sql(out.columns))
 
     def _run_in_transaction(self, spark: SparkSession, statements: list[str]) -> None:
         jvm = spark.sparkContext._jvm

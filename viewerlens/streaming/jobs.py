@@ -18,6 +18,7 @@ from viewerlens.functions.arith import ratio, trunc_div
 from viewerlens.plans.activity import CH, GM
 from viewerlens.plans.loads import invalid_sample
 from viewerlens.plans.sessions import live_sessions_of_instants
+from viewerlens.functions.time import floor_minutes
 from viewerlens.session import work_path
 from viewerlens.streaming.upsert import UpsertLog, run_to_end, sample_stream, start_upsert
 
@@ -100,7 +101,7 @@ def run_hourly_game_viewers(spark: SparkSession, src: StreamSource, root: str) -
     State is kept per (hour, game, channel), so distinct channels stay exact as
     late rows arrive; the hour-level figures are summed when read.
     """
-    hour = F.date_trunc("hour", F.col("pulled_at")).cast("timestamp_ntz").alias("window_start")
+    hour = floor_minutes("pulled_at", 60).alias("window_start")
     agg = src.read(spark).groupBy(hour, GM, CH).agg(
         F.count(F.lit(1)).alias("samples"), F.sum("viewers").alias("viewer_sum"),
         F.count("viewers").alias("viewer_n"))
@@ -132,7 +133,11 @@ def run_live_sessions(spark: SparkSession, src: StreamSource, root: str, gap_min
 
 
 def _source(base_dir: str) -> StreamSource:
-    return StreamSource(base_dir, file_glob="stream_peeks.parquet")
+    """The sample table as a stream, be it one file or a folder of part files.
+
+    The pattern matches the table's own name only; Spark lists the files of a folder that it matches.
+    """
+    return StreamSource(f"{base_dir.rstrip('/')}/stream_peeks.parque[t]")
 
 
 def peek_stream_ingest_query(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -62,7 +62,3 @@ def start_upsert(agg: DataFrame, log: UpsertLog, checkpoint: str, available_now:
               .foreachBatch(log.write_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def key_cols(names: Sequence[str]):
-    return [F.col(n) for n in names]
