@@ -240,7 +240,7 @@ class JaccardJoin:
                 far = found.select(F.col("a").alias("p_id"), F.col("b").alias("id"), F.expr("1 - common / (na + nb - common)").alias("d"))
                 rest = rest.join(pivots.select("cell", "p_id"), "cell").join(far.groupBy("p_id", "id").agg(F.min("d").alias("far")), ["p_id", "id"], "left").select(
                     "cell", "id", "n", "far")
-            members, pivots_each = rest.select("cell", "id", "n", "far"), pivots_each * 4
+            members, pivots_each = rest.select("cell", "id", "n", "far"), pivots_each * 16
 
 
 def document_components_query(spark: SparkSession, base_dir: str) -> DataFrame:
