@@ -1,14 +1,13 @@
 """Genre suggestions for catalogue titles the lookup lacks.
 
 A channel's genre profile is the share of its genre-mapped airtime in each
-genre over window A. A title's score for a genre is the airtime channels spend
-on the title, weighted by their profile's share of that genre; the suggestion
-is the best-scoring genre and its confidence the score's share of the title's
-total. The lookup's genre mix acts as a prior worth ``prior_weight`` times the
-title's own airtime, so thin evidence falls back to the common genres.
-Everything runs at the (channel, title) grain, joined on channel id; the prior
-is joined on genre, and only the genres with evidence plus the top prior genre
-are scored, so no title is paired with every genre.
+genre over window A. Each channel that streams a title speaks for the genres that
+it has more of than the platform does: naive Bayes with the lookup's genre mix as
+prior, and with every profile mixed with ``smoothing`` parts of the platform's. A
+genre that is merely common gains nothing, so without evidence the suggestion is
+the lookup's commonest genre. The confidence is the genre's posterior probability.
+Genres outside a channel's profile all lose the same factor, which cancels out, so
+no title is paired with every genre.
 
 ``genre_inference_accuracy`` checks the method on the mapped titles: each
 title is scored from profiles that leave out that title's own airtime, and the
@@ -39,11 +38,13 @@ def _genre_airtime(ct: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def _best(scores: DataFrame, key: str) -> DataFrame:
-    total = F.sum("score").over(Window.partitionBy(key))
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.col("score").desc(), F.col("genre").asc()))
-    return (scores.withColumn("_total", total).withColumn("_rank", rank).where("_rank = 1")
-            .select(key, F.col("genre").alias("suggested_genre"),
-                    F.when(F.col("_total") > 0, F.col("score") / F.col("_total")).alias("confidence")))
+    """The likeliest genre of each title; genres without a row have their prior as weight."""
+    w = Window.partitionBy(key)
+    top = F.max("score").over(w)
+    total = F.sum(F.exp(F.col("score") - top)).over(w) + F.exp(-top) * F.greatest(F.lit(0.0), 1 - F.sum("prior").over(w))
+    rank = F.row_number().over(w.orderBy(F.col("score").desc(), F.col("genre").asc()))
+    return (scores.withColumn("confidence", F.exp(F.col("score") - top) / total).withColumn("_rank", rank).where("_rank = 1")
+            .select(key, F.col("genre").alias("suggested_genre"), "confidence"))
 
 
 def genre_prior(lookup: DataFrame) -> DataFrame:
@@ -53,19 +54,24 @@ def genre_prior(lookup: DataFrame) -> DataFrame:
     return counts.select("genre", (F.col("_n") / F.sum("_n").over(Window.partitionBy())).alias("prior"))
 
 
-def _with_prior(evidence: DataFrame, title_air: DataFrame, prior: DataFrame, weight: float) -> DataFrame:
-    """Scores ``evidence + weight * title_airtime * prior`` for evidence genres and the top prior genre."""
-    top = prior.orderBy(F.col("prior").desc(), F.col("genre").asc()).limit(1)
-    top_row = top.select(F.struct("genre", "prior")).scalar()
-    fallback = title_air.select("title", top_row["genre"].alias("genre"), F.lit(0.0).alias("evidence"))
-    cand = evidence.unionByName(fallback).groupBy("title", "genre").agg(F.sum("evidence").alias("evidence"))
-    return (cand.join(title_air, "title").join(prior, "genre", "left")
-            .withColumn("score", F.col("evidence")
-                        + F.lit(float(weight)) * F.col("title_air") * F.coalesce("prior", F.lit(0.0)))
-            .select("title", "genre", "score"))
+def _platform_shares(g_air: DataFrame) -> DataFrame:
+    """Each genre's mean share in the channels' profiles."""
+    share = F.col("g_air") / F.sum("g_air").over(Window.partitionBy(CH))
+    per_genre = g_air.withColumn("share", share).groupBy("genre").agg(F.sum("share").alias("_s"))
+    return per_genre.select("genre", (F.col("_s") / F.sum("_s").over(Window.partitionBy())).alias("usual"))
 
 
-def genre_inference(t: SourceTables, s: ScoringSettings, prior_weight: float = 1.0) -> DataFrame:
+def _scores(shares: DataFrame, titles: DataFrame, usual: DataFrame, prior: DataFrame, smoothing: float) -> DataFrame:
+    """Log posterior weights from ``shares (title, genre, share)``, a row per channel and genre, and the top prior genre."""
+    top_row = prior.orderBy(F.col("prior").desc(), F.col("genre").asc()).limit(1).select("genre").scalar()
+    gain = F.log1p(F.col("share") / (F.lit(float(smoothing)) * F.col("usual")))
+    evidence = shares.join(usual, "genre").select("title", "genre", gain.alias("gain"))
+    fallback = titles.select("title", top_row.alias("genre"), F.lit(0.0).alias("gain"))
+    return (evidence.unionByName(fallback).groupBy("title", "genre").agg(F.sum("gain").alias("gain"))
+            .join(prior, "genre").select("title", "genre", "prior", (F.col("gain") + F.log("prior")).alias("score")))
+
+
+def genre_inference(t: SourceTables, s: ScoringSettings, smoothing: float = 10.0) -> DataFrame:
     """Per unmapped title streamed by channels with a genre profile: the suggested genre and confidence."""
     ct = channel_title_airtime(t, s)
     lookup = genre_lookup(t.game_genres)
@@ -73,16 +79,15 @@ def genre_inference(t: SourceTables, s: ScoringSettings, prior_weight: float = 1
     profile = g_air.withColumn("share", F.col("g_air") / F.sum("g_air").over(Window.partitionBy(CH)))
     unmapped = ct.join(lookup.select("title").distinct(), "title", "left_anti")
     profiled = unmapped.join(profile.select(CH).distinct(), CH)
-    evidence = (profiled.join(profile, CH).groupBy("title", "genre")
-                .agg(F.sum(F.col("airtime") * F.col("share")).alias("evidence")))
+    shares = profiled.join(profile, CH).select("title", "genre", "share")
     title_air = profiled.groupBy("title").agg(F.count(F.lit(1)).alias("channels"),
                                               F.sum("airtime").alias("title_air"))
-    scores = _with_prior(evidence, title_air.select("title", "title_air"), genre_prior(lookup), prior_weight)
+    scores = _scores(shares, title_air, _platform_shares(g_air), genre_prior(lookup), smoothing)
     return _best(scores, "title").join(title_air, "title").select(
         "title", "suggested_genre", "confidence", "channels", F.col("title_air").alias("evidence_samples"))
 
 
-def genre_inference_accuracy(t: SourceTables, s: ScoringSettings, prior_weight: float = 1.0) -> DataFrame:
+def genre_inference_accuracy(t: SourceTables, s: ScoringSettings, smoothing: float = 10.0) -> DataFrame:
     """Leave-one-title-out accuracy of the suggestions on mapped titles, beside the majority-genre rate."""
     ct = channel_title_airtime(t, s)
     lookup = genre_lookup(t.game_genres)
@@ -97,12 +102,9 @@ def genre_inference_accuracy(t: SourceTables, s: ScoringSettings, prior_weight:
     pairs = pairs.join(minus, [CH, "title", "genre"], "left")
     rest = F.col("c_air") - F.col("own_sum")
     share = F.when(rest > 0, (F.col("g_air") - F.coalesce("_minus", F.lit(0))) / rest)
-    contrib = pairs.withColumn("evidence", F.col("air") * share).where(F.col("evidence").isNotNull())
-    evidence = contrib.groupBy("title", "genre").agg(F.sum("evidence").alias("evidence"))
-    title_air = (contrib.select(CH, "title", "air").distinct().groupBy("title")
-                 .agg(F.sum("air").alias("title_air")))
-    # The prior leaves out the held-out title's own pairs only approximately (it is a population share).
-    scores = _with_prior(evidence, title_air, genre_prior(lookup), prior_weight)
+    shares = pairs.select("title", "genre", share.alias("share")).where(F.col("share").isNotNull())
+    # Prior and platform shares are figures of the whole population; one title's part in them is small.
+    scores = _scores(shares, shares.select("title").distinct(), _platform_shares(g_air), genre_prior(lookup), smoothing)
     best = _best(scores, "title")
     truth = lookup.groupBy("title").agg(F.collect_set("genre").alias("genres"))
     rated = best.join(truth, "title").withColumn("hit", F.array_contains("genres", F.col("suggested_genre")))

@@ -197,10 +197,15 @@ def raw_loyalty(t: SourceTables, s: ScoringSettings) -> DataFrame:
             .where(F.col("score").isNotNull()).select("name", "mean", "std", "score"))
 
 
+def standard_scores(t: SourceTables, s: ScoringSettings) -> DataFrame:
+    """The raw scores with the standardised one beside them."""
+    return raw_loyalty(t, s).withColumn(
+        "final_loyalty_score", (F.col("score") - F.lit(s.score_center)) / F.lit(s.score_scale))
+
+
 def _scores_and_edges(t: SourceTables, s: ScoringSettings) -> tuple[DataFrame, DataFrame]:
     """The scored names range-partitioned on the final score (checkpointed), and their tier-edge row."""
-    raw = raw_loyalty(t, s).withColumn(
-        "final_loyalty_score", (F.col("score") - F.lit(s.score_center)) / F.lit(s.score_scale))
+    raw = standard_scores(t, s)
     # Fix the scored population once, range-partitioned on the score: the tier
     # edges are read off its partitions and the tiers are assigned to the same rows.
     raw = range_parts(raw, "final_loyalty_score", part="_part")
@@ -227,14 +232,16 @@ def loyalty_tier_edges(t: SourceTables, s: ScoringSettings) -> DataFrame:
 
 def equal_width_tiers(t: SourceTables, s: ScoringSettings) -> DataFrame:
     """Low / High split at the midpoint of the finite score range."""
-    scores = loyalty_scores(t, s).select("name", "final_loyalty_score")
+    checkpoint_dir(t.stream_peeks.sparkSession)
+    # The range and the rows come from the same figures.
+    scores = standard_scores(t, s).select("name", "final_loyalty_score").checkpoint(eager=True)
     return _equal_width(scores, "final_loyalty_score", "tier")
 
 
 def score_scale_fit(t: SourceTables, s: ScoringSettings) -> DataFrame:
     """Mean and sample deviation of the finite raw scores: a refit of the standardisation constants."""
     sc = F.col("score")
-    return loyalty_scores(t, s).agg(
+    return raw_loyalty(t, s).agg(
         F.count(F.when(is_finite(sc), sc)).alias("n"),
         F.avg(F.when(is_finite(sc), sc)).alias("center"),
         F.stddev_samp(F.when(is_finite(sc), sc)).alias("scale"),
@@ -253,7 +260,7 @@ def approx_viewer_quartiles(t: SourceTables, s: ScoringSettings, accuracy: int =
 
 def approx_loyalty_tier_edges(t: SourceTables, s: ScoringSettings, accuracy: int = 100000) -> DataFrame:
     """Tier edges from Spark's mergeable quantile sketch: bounded memory for any population."""
-    scores = loyalty_scores(t, s)
+    scores = standard_scores(t, s)
     p = F.percentile_approx("final_loyalty_score", F.array(*[F.lit(q) for q in s.tier_quantiles]), accuracy)
     agg = scores.agg(F.count("final_loyalty_score").alias("n_scores"), p.alias("_q"))
     return agg.select("n_scores", F.col("_q")[0].alias("q20"), F.col("_q")[1].alias("q50"))

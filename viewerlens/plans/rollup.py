@@ -1,34 +1,45 @@
 """Day-grain rollups of the samples, shared by runs over several as-of dates.
 
-``daily``: ``(channel, game, day) -> samples, viewer_n, viewer_sum``, enough
-for every window-A figure. ``daily_values``: ``(channel, game, viewers, day)
--> freq``, enough for the loyalty window's quartiles and title means. Both
-are far smaller than the samples and are written once to the shared folder.
+``daily_values``: ``(channel, game, viewers, day) -> freq``, enough for the
+loyalty window's quartiles and title means. ``daily``: ``(channel, game, day) ->
+samples, viewer_n, viewer_sum``, summed from it, enough for every window-A figure.
+The samples are read once, and both tables are kept in the shared folder, parted by
+day, so that a run date reads only the days of its windows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewerlens.functions.time import day_range
 from viewerlens.plans.activity import CH, GM
-from viewerlens.session import checkpoint_dir
+from viewerlens.session import work_path
 from viewerlens.sources.tables import SourceTables
 
 
-def daily(peeks: DataFrame) -> DataFrame:
-    return peeks.groupBy(CH, GM, F.to_date("pulled_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("samples"), F.count("viewers").alias("viewer_n"),
-        F.sum("viewers").alias("viewer_sum"))
-
-
 def daily_values(peeks: DataFrame) -> DataFrame:
     return peeks.groupBy(CH, GM, "viewers", F.to_date("pulled_at").alias("day")).agg(
         F.count(F.lit(1)).alias("freq"))
 
 
-def with_daily_rollups(t: SourceTables) -> SourceTables:
-    """The inputs with both rollups attached, each computed once and checkpointed."""
-    checkpoint_dir(t.stream_peeks.sparkSession)
-    return t.replace(daily=daily(t.stream_peeks).checkpoint(eager=True),
-                     daily_values=daily_values(t.stream_peeks).checkpoint(eager=True))
+def daily(values: DataFrame) -> DataFrame:
+    known = F.when(F.col("viewers").isNotNull(), F.col("freq")).otherwise(0)
+    return values.groupBy(CH, GM, "day").agg(
+        F.sum("freq").alias("samples"), F.sum(known).alias("viewer_n"),
+        F.sum(F.col("viewers") * F.col("freq")).alias("viewer_sum"))
+
+
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def with_daily_rollups(t: SourceTables, first_day: dt.date, last_day: dt.date) -> SourceTables:
+    """The inputs with both rollups of the days from ``first_day`` to ``last_day`` attached."""
+    values = _kept(daily_values(t.stream_peeks.where(day_range("pulled_at", first_day, last_day))), "daily_values")
+    return t.replace(daily=_kept(daily(values), "daily"), daily_values=values)

@@ -114,7 +114,7 @@ def scorecard_history(t: SourceTables, s: ScoringSettings, dates=HISTORY_DATES)
     rollups, so the sample table is scanned once for the whole backfill.
     """
     if not s.loyalty_zone:
-        t = with_daily_rollups(t)
+        t = with_daily_rollups(t, s.with_as_of(min(dates)).window_a_start, max(dates))
     return reduce(DataFrame.unionByName, [scorecard_as_of(t, s, d) for d in dates])
 
 
@@ -122,7 +122,7 @@ def tier_transitions(t: SourceTables, s: ScoringSettings,
                      old: dt.date = dt.date(2024, 3, 18), new: dt.date = dt.date(2024, 4, 1)) -> DataFrame:
     """Loyalty tier and variety label of each channel on two run dates, and whether either changed."""
     if not s.loyalty_zone:
-        t = with_daily_rollups(t)
+        t = with_daily_rollups(t, s.with_as_of(min(old, new)).window_a_start, max(old, new))
     keep = ["loyalty_category", "variety_cat", "final_loyalty_score"]
     a = scorecard_as_of(t, s, old).select(CH, *[F.col(c).alias(f"old_{c}") for c in keep])
     b = scorecard_as_of(t, s, new).select(CH, *[F.col(c).alias(f"new_{c}") for c in keep])
