@@ -1,9 +1,13 @@
 """Genre suggestions: held-out accuracy where channels specialise, and a single unmapped title."""
 
+import datetime as dt
+
 from tests.builders import peeks_rows, tables
 from tests.conftest import data_dir
+from viewerlens import schemas
 from viewerlens.plans import inference
 from viewerlens.settings import ScoringSettings
+from viewerlens.sources.tables import load_tables
 
 
 def _specialised(spark):
@@ -43,3 +47,11 @@ def test_unmapped_title_takes_its_channels_genre(spark):
     rows = inference.genre_inference(t, ScoringSettings()).collect()
     assert [(r.title, r.suggested_genre, r.channels) for r in rows] == [("New", "Racing", 2)]
     assert rows[0].confidence > 0.5
+
+
+def test_learns_from_channels_that_keep_to_a_genre(spark):
+    folder = data_dir("sf0.01")
+    t = load_tables(spark, folder)
+    t = t.replace(stream_peeks=spark.read.schema(schemas.STREAM_PEEKS).parquet(f"{folder}/specialist_peeks.parquet"))
+    r = inference.genre_inference_accuracy(t, ScoringSettings().with_as_of(dt.date(2023, 12, 17))).collect()[0]
+    assert r.accuracy > 0.7 > 2 * r.majority_rate

@@ -11,7 +11,9 @@ no title is paired with every genre.
 
 ``genre_inference_accuracy`` checks the method on the mapped titles: each
 title is scored from profiles that leave out that title's own airtime, and the
-suggestion counts as a hit when it is one of the title's genres.
+suggestion counts as a hit when it is one of the title's genres. Where the channels
+don't do better there than the lookup's commonest genre, they tell nothing about
+genres, and the suggestions rest on the lookup's genre mix alone.
 """
 
 from __future__ import annotations
@@ -71,7 +73,7 @@ def _scores(shares: DataFrame, titles: DataFrame, usual: DataFrame, prior: DataF
             .join(prior, "genre").select("title", "genre", "prior", (F.col("gain") + F.log("prior")).alias("score")))
 
 
-def genre_inference(t: SourceTables, s: ScoringSettings, smoothing: float = 10.0) -> DataFrame:
+def genre_inference(t: SourceTables, s: ScoringSettings, smoothing: float = 1.0) -> DataFrame:
     """Per unmapped title streamed by channels with a genre profile: the suggested genre and confidence."""
     ct = channel_title_airtime(t, s)
     lookup = genre_lookup(t.game_genres)
@@ -83,12 +85,21 @@ def genre_inference(t: SourceTables, s: ScoringSettings, smoothing: float = 10.0
     title_air = profiled.groupBy("title").agg(F.count(F.lit(1)).alias("channels"),
                                               F.sum("airtime").alias("title_air"))
     scores = _scores(shares, title_air, _platform_shares(g_air), genre_prior(lookup), smoothing)
+    rates = _held_out_rates(t, s, smoothing).first()
+    if rates["titles"] and rates["by_channels"] <= rates["majority_rate"]:
+        scores = scores.withColumn("score", F.log("prior"))
     return _best(scores, "title").join(title_air, "title").select(
         "title", "suggested_genre", "confidence", "channels", F.col("title_air").alias("evidence_samples"))
 
 
-def genre_inference_accuracy(t: SourceTables, s: ScoringSettings, smoothing: float = 10.0) -> DataFrame:
+def genre_inference_accuracy(t: SourceTables, s: ScoringSettings, smoothing: float = 1.0) -> DataFrame:
     """Leave-one-title-out accuracy of the suggestions on mapped titles, beside the majority-genre rate."""
+    return _held_out_rates(t, s, smoothing).select(
+        "titles", F.greatest("by_channels", "majority_rate").alias("accuracy"), "majority_rate")
+
+
+def _held_out_rates(t: SourceTables, s: ScoringSettings, smoothing: float) -> DataFrame:
+    """One row: mapped titles, and how often their channels and the commonest genre name one of their genres."""
     ct = channel_title_airtime(t, s)
     lookup = genre_lookup(t.game_genres)
     g_air = _genre_airtime(ct, lookup)
@@ -110,7 +121,7 @@ def genre_inference_accuracy(t: SourceTables, s: ScoringSettings, smoothing: flo
     rated = best.join(truth, "title").withColumn("hit", F.array_contains("genres", F.col("suggested_genre")))
     top = genre_prior(lookup).orderBy(F.col("prior").desc(), F.col("genre").asc()).limit(1)
     majority = top.select("genre").scalar()
-    return rated.agg(F.count(F.lit(1)).alias("titles"), F.avg(F.col("hit").cast("double")).alias("accuracy"),
+    return rated.agg(F.count(F.lit(1)).alias("titles"), F.avg(F.col("hit").cast("double")).alias("by_channels"),
                       F.avg(F.array_contains("genres", majority).cast("double")).alias("majority_rate"))
 
 
