@@ -53,7 +53,10 @@ class Toxicity:
     doubt: float = 50.0
 
     def train(self, labelled: DataFrame) -> np.ndarray:
-        """Weights, with the bias last, from ``labelled (doc_id, text, toxic)``; rows without a label are left out."""
+        """Weights, with the bias last, from ``labelled (doc_id, text, toxic)``; rows without a label are left out.
+
+        Unless there are labelled documents of both classes, nothing tells them apart, and no text counts as toxic.
+        """
         def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
                 yield pa.record_batch({"toxic": batch.column("toxic"), "f": long_lists(features(batch.column("text"), self.size))})
@@ -65,7 +68,11 @@ class Toxicity:
 
     def fit(self, numbers: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Train on four fifths, then set the bias where it parts the classes best on the last fifth."""
+        if len(set(labels)) < 2:
+            return np.append(np.zeros(self.size), -5.0)
         last = np.random.default_rng(5).permutation(len(labels)) % 5 == 0
+        if len(set(labels[~last])) < 2:  # too few documents to spare any
+            last[:] = False
         weights = self._descend(numbers[np.repeat(~last, lengths)], lengths[~last], labels[~last])
         if len(set(labels[last])) == 2:
             doc = np.repeat(np.arange(last.sum()), lengths[last])
@@ -81,8 +88,6 @@ class Toxicity:
     def _descend(self, numbers: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Adaptive-gradient descent on the log loss, an L2 penalty, and the counterfactual penalty."""
         weights, seen, rng = np.zeros(self.size + 1), np.full(self.size + 1, 1e-8), np.random.default_rng(7)
-        if not len(labels):
-            return weights
         starts = np.cumsum(lengths) - lengths
         terms = features(pa.array(IDENTITY_TERMS), self.size)
         terms = [t.astype(np.int64) for t in terms]
