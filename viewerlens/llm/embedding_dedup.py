@@ -1,7 +1,8 @@
 """Near-duplicate embeddings through a pivot-permutation index.
 
-A bounded sample of vectors serves as reference points. A vector is described by its
-nearest reference points, its pivots. Near vectors have most pivots in common, so two
+Reference points are picked from a bounded sample of vectors so that they lie far apart:
+a large group of near copies then holds one or two, and its members agree on the others.
+A vector is described by its nearest reference points, its pivots. Near vectors have most pivots in common, so two
 vectors are compared if they share ``shared`` pivots or more. For that, the index has an
 inverted list for each combination of so many pivots.
 
@@ -26,15 +27,19 @@ from viewerlens.llm.scratch import written
 from viewerlens.llm.text import flat_lists
 
 
+TILE = 512
+
+
 @dataclass(frozen=True)
 class PivotIndex:
-    """Settings; the sample of reference points is the only part of the index that doesn't hold all rows."""
+    """Settings; the sample that gives reference points is the only part of the index that doesn't hold all rows."""
 
     cosine: float = 0.93
+    sample: int = 4096
     references: int = 256
     pivots: int = 7
     shared: int = 3
-    block: int = 512
+    block: int = 2048
 
     def groups(self, vectors: DataFrame) -> DataFrame:
         """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors (vec_id, embedding, label)``.
@@ -48,12 +53,13 @@ class PivotIndex:
         vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v"), F.col("label").cast("string").alias("label"))
         usable = vectors.where("""vec_id is not null and label is not null and size(v) > 0 and exists(v, x -> x <> 0)
             and forall(v, x -> x is not null and not isnan(x) and abs(x) < double('inf'))""")
-        sample = usable.select("v", F.xxhash64("v").alias("h")).distinct().orderBy("h", "v").limit(self.references).collect()
+        sample = usable.select("v", F.xxhash64("v").alias("h")).distinct().orderBy("h", "v").limit(self.sample).toArrow()
+        points = spread_out([v.values.to_numpy() for v in sample["v"]], self.references, self.cosine)
         # Equal vectors are one class, so that copies are counted and not compared.
         key = F.sha2(F.concat_ws(",", "label", F.hex(F.to_json("v").cast("binary"))), 256)
         keyed = written(usable.withColumn("key", key), "vectors")
         classes = written(keyed.groupBy("key").agg(F.min("vec_id").alias("id"), F.count("*").alias("n"), F.first("label").alias("label"), F.first("v").alias("v"))
-                          .mapInArrow(self._describe([r["v"] for r in sample]), "key string, id long, n long, label string, v array<double>, pivots array<int>, lists array<string>"), "classes")
+                          .mapInArrow(self._describe(points), "key string, id long, n long, label string, v array<double>, pivots array<int>, lists array<string>"), "classes")
         entries = written(classes.select("id", F.explode("lists").alias("list")), "entries")
         lists = written(entries.groupBy("list").agg(F.count("*").alias("k")).where("k > 1").withColumn("blocks", F.ceil(F.col("k") / self.block)), "lists")
         dealt = (entries.join(lists.select("list", "blocks"), "list").withColumn("mine", F.expr("pmod(xxhash64(id), blocks)"))
@@ -70,7 +76,7 @@ class PivotIndex:
         alone = alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
         return found.unionByName(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
 
-    def _describe(self, sample: list[list[float]]):
+    def _describe(self, sample: list[np.ndarray]):
         """Add each vector's pivots and the numbers of the inverted lists that it belongs in."""
         per, shared = self.pivots, self.shared
 
@@ -96,10 +102,6 @@ class PivotIndex:
         ids, n, mine = (table[c].to_numpy() for c in ("id", "n", "mine"))
         values, lengths = flat_lists(table["v"])
         x = unit(values.reshape(len(ids), -1))
-        near = x @ x.T >= self.cosine
-        if table["i"][0] != table["j"][0]:
-            near &= mine[:, None] != mine[None, :]
-        np.fill_diagonal(near, False)
         pivots, counts = flat_lists(table["pivots"])
         has = np.zeros((len(ids), self.references), np.float32)
         has[np.repeat(np.arange(len(ids)), counts), pivots] = 1
@@ -107,14 +109,34 @@ class PivotIndex:
         own = [int(p) for p in table["list"][0].as_py().rpartition("|")[2].split()]
         has[:, own] = 0
         has[:, max(own, default=0):] = 0
-        counted = near & (has @ has.T == 0)
-        root = ids.copy()
+        near, links, root = np.empty((len(ids), len(ids)), bool), np.zeros(len(ids), np.int64), ids.copy()
+        tiles = [slice(k, k + TILE) for k in range(0, len(ids), TILE)]
+        for rows in tiles:
+            near[rows] = x[rows] @ x.T >= self.cosine
+            if table["i"][0] != table["j"][0]:
+                near[rows] &= mine[rows, None] != mine[None, :]
+            near[rows, rows] &= ~np.eye(len(ids[rows]), dtype=bool)
+            links[rows] = (near[rows] & (has[rows] @ has.T == 0)) @ n
         while True:
-            least = np.minimum(root, np.where(near, root[None, :], np.iinfo(np.int64).max).min(axis=1))
+            least = np.concatenate([np.minimum(root[rows], np.where(near[rows], root[None, :], np.iinfo(np.int64).max).min(axis=1)) for rows in tiles])
             if (least == root).all():
                 break
             root = least
-        return pa.table({"id": ids, "links": counted @ n, "root": root})
+        return pa.table({"id": ids, "links": links, "root": root})
+
+
+def spread_out(vectors: list[np.ndarray], count: int, near: float) -> list[np.ndarray]:
+    """Up to ``count`` of the vectors, each the farthest from those before it, and none at a cosine of ``near`` to another."""
+    lengths = np.array([len(v) for v in vectors])
+    alike = {n: np.flatnonzero(lengths == n) for n in set(lengths.tolist())}
+    units = {n: unit(np.stack([vectors[i] for i in rows])) for n, rows in alike.items()}
+    closest, picked = np.full(len(vectors), -2.0), []
+    while len(picked) < count and len(vectors) and closest[i := int(closest.argmin())] < near:
+        rows, x = alike[len(vectors[i])], units[len(vectors[i])]
+        closest[rows] = np.maximum(closest[rows], x @ x[np.searchsorted(rows, i)])
+        closest[i] = np.inf
+        picked.append(vectors[i])
+    return picked
 
 
 def unit(x: np.ndarray) -> np.ndarray:
