@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,24 +32,26 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
 
     Of records with equal payloads of at least ``least_bytes``, that with the smallest
     page_id is a response; the others are revisits, which refer to it and carry no
-    payload. A null html is an empty payload, a null url an empty one. Rows need a
-    page_id; where it repeats, each row gets a record.
+    payload. A null html is an empty payload, a null url an empty one. Where a page_id
+    repeats, each row gets a record. Rows without a page_id get records without a page
+    number, to which no revisit refers.
     """
     html = F.coalesce("html", F.lit(""))
-    rows = pages.where("page_id is not null").select(
+    rows = pages.select(
         "page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"), "captured_at", html.alias("html"),
         F.octet_length(html).cast("long").alias("bytes"), payload_digest(html).alias("digest"))
     firsts = rows.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
     # Only repeated payloads need a look at the others, so the pages themselves aren't dealt out by digest.
-    copies = (rows.select("page_id", "digest").join(firsts.where("n > 1"), "digest").where("page_id > first")
-              .select("page_id", "first").distinct())
-    rows = rows.join(copies, "page_id", "left")
+    copies = (rows.select("page_id", "digest").join(firsts.where("n > 1"), "digest").where("first is not null and coalesce(page_id > first, true)")
+              .select(F.col("page_id").alias("copy_id"), F.col("digest").alias("copy_digest"), "first").distinct())
+    rows = rows.join(copies, F.col("page_id").eqNullSafe(F.col("copy_id")) & (F.col("digest") == F.col("copy_digest")), "left")
     revisit = F.col("first").isNotNull()
     body = F.when(revisit, "").otherwise(F.col("html"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))
+    name = F.when(F.col("page_id").isNull(), F.concat(F.lit("<urn:uuid:"), F.expr("uuid()"), F.lit(">"))).otherwise(F.format_string("<urn:page:%d>", "page_id"))
     record = F.concat(
         F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.format_string("<urn:page:%d>", "page_id")), line("WARC-Target-URI", F.col("url")),
+        line("WARC-Record-ID", name), line("WARC-Target-URI", F.col("url")),
         line("WARC-Date", F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")), line("WARC-Payload-Length", F.col("bytes")),
         F.when(revisit, line("WARC-Refers-To", F.format_string("<urn:page:%d>", "first"))).otherwise(""),
@@ -78,12 +81,12 @@ def parse_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """``(page_id, url, captured_at, payload_bytes, payload_digest, record_type, refers_to)`` of each record in ``path``.
 
-    The digest of a response is computed from the payload read, and must equal the one on record.
+    The page_id of a record without a page number is null. The digest of a response is computed from the payload read, and must equal the one on record.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import base64
         import hashlib
-        number = lambda urn: int(urn[len("<urn:page:"):-1])
+        number = lambda urn: int(urn[len("<urn:page:"):-1]) if urn.startswith("<urn:page:") else None
         for batch in batches:
             for content in batch.column("content"):
                 rows = []
@@ -147,8 +150,8 @@ def capture_history(captures: DataFrame) -> DataFrame:
     Captures are dealt into ranges of the whole order, which stay even when one URL
     has most of the captures. What reaches a range is sorted in runs of bounded length,
     and a loser tree merges the runs. The result gets ``url_key`` and ``sequence``,
-    which orders all rows. Rows with a null in the order's columns aren't allowed; the
-    archives' reader makes none.
+    which orders all rows. A null page_id comes first; nulls in the order's other columns
+    aren't allowed, and the archives' reader makes none.
     """
     order = ["url_key", "captured_at", "page_id", "record_type"]
     rows = captures.withColumn("url_key", url_key(F.col("url")))
@@ -161,8 +164,8 @@ def capture_history(captures: DataFrame) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), RUN_ROWS):
                 rows = batch.slice(start, RUN_ROWS)
-                runs.append(rows.take(pc.sort_indices(rows, [(c, "ascending") for c in order])))
-        heads = [zip(*(run.column(c).to_pylist() for c in order), [k] * len(run), range(len(run))) for k, run in enumerate(runs)]
+                runs.append(rows.take(pc.sort_indices(rows, [(c, "ascending") for c in order], null_placement="at_start")))
+        heads = [zip(*([-math.inf if v is None else v for v in run.column(c).to_pylist()] for c in order), [k] * len(run), range(len(run))) for k, run in enumerate(runs)]
         places = [row[-2:] for row in LoserTree(heads)]
         if places:
             starts, at = [0], 0
@@ -178,10 +181,11 @@ def capture_history(captures: DataFrame) -> DataFrame:
 def page_archive_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all pages to archives, read these back, and return the ordered capture histories.
 
-    The table has no capture times; a page's stands for its place in the crawl, one second for each page_id.
+    The table has no capture times; a page's stands for its place in the crawl, one second for each page_id,
+    and the start of the crawl where that is null.
     """
     pages = spark.read.parquet(f"{base_dir.rstrip('/')}/pages.parquet")
     path = work_path(spark, "archives")
-    write_archives(pages.withColumn("captured_at", F.timestamp_seconds(F.lit(1_700_000_000) + F.col("page_id"))), path)
+    write_archives(pages.withColumn("captured_at", F.timestamp_seconds(F.lit(1_700_000_000) + F.coalesce("page_id", F.lit(0)))), path)
     history = capture_history(read_archives(spark, path))
     return history.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "sequence")
