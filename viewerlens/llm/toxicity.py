@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewerlens.llm.labelled import HELD_OUT, labelled_ids
+from viewerlens.llm.scratch import written
 from viewerlens.llm.text import LETTER_BREAKS, flat_lists, long_lists, slices, split_words
 
 #: Names of people's groups, of which one may stand for another in a sentence.
@@ -42,10 +44,15 @@ def features(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class Toxicity:
-    """Settings of training; at most ``sample`` labelled documents of each class are used, by hash order."""
+    """Settings of training.
+
+    About ``sample`` labelled documents of each class are used at the most, fewer if together they have more than
+    ``room`` feature numbers; that bounds the memory of training, however long the texts are.
+    """
 
     size: int = 1 << 18
     sample: int = 10_000
+    room: int = 10_000_000
     epochs: int = 12
     penalty: float = 1e-5
     counterfactual: float = 1.0
@@ -59,11 +66,14 @@ class Toxicity:
         """
         def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                yield pa.record_batch({"toxic": batch.column("toxic"), "f": long_lists(features(batch.column("text"), self.size))})
-
-        rows = [labelled.where(F.col("toxic") == c).select("doc_id", "text", F.lit(c).alias("toxic"))
-                .orderBy(F.xxhash64("doc_id"), "text").limit(self.sample) for c in (0, 1)]
-        table = rows[0].unionByName(rows[1]).select("text", "toxic").mapInArrow(turn, "toxic int, f array<bigint>").toArrow()
+                found = long_lists([f.astype(np.uint64) for f in features(batch.column("text"), self.size)])
+                yield pa.record_batch({"at": batch.column("at"), "toxic": batch.column("toxic"), "f": found.cast(pa.list_(pa.int32()))})
+
+        rows = labelled.where("toxic is not null").select(F.xxhash64("doc_id", "text").alias("at"), F.col("toxic").cast("int"), "text")
+        found = written(rows.mapInArrow(turn, "at long, toxic int, f array<int>"), "toxicity-features")
+        numbers = found.agg(F.sum(F.size("f"))).first()[0] or 0
+        share = min(1.0, self.room / max(1, numbers))
+        table = found.where(F.col("at") / F.lit(2.0 ** 64) + 0.5 <= share).orderBy("at", "toxic").toArrow()
         return self.fit(*flat_lists(table["f"]), table["toxic"].to_numpy())
 
     def fit(self, numbers: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -119,11 +129,11 @@ class Toxicity:
                 weights -= self.rate * pace * step / np.sqrt(seen)
         return weights
 
-    def score(self, docs: DataFrame, weights: np.ndarray) -> DataFrame:
-        """All columns of ``docs`` and ``toxicity``, from 0 to 1, from the whole text alone.
+    def score(self, docs: DataFrame, weights: np.ndarray, column: str = "toxicity") -> DataFrame:
+        """All columns of ``docs`` and ``column``, the toxicity from 0 to 1, from the whole text alone.
 
         Null and empty texts get the score of a text without words. A column of ``docs``
-        called ``toxicity`` is replaced.
+        with the name of the added one is replaced.
         """
         shared, size = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32)), self.size
 
@@ -139,31 +149,30 @@ class Toxicity:
                     scores.append(sigmoid(z + shared.value[-1]))
                 yield pd.Series(np.concatenate(scores) if scores else np.zeros(0))
 
-        return docs.withColumn("toxicity", rate("text"))
+        return docs.withColumn(column, rate("text"))
 
 
 def sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(doc_id, text, toxic)`` of the documents with a label."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where("toxic is not null"), "doc_id")
+def labelled_documents(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """``(doc_id, text, toxic)`` of about ``most`` documents of each label; no other text is moved to find them."""
+    return docs.select("doc_id", "text").join(F.broadcast(labelled_ids(docs, labels, "toxic", most)), "doc_id")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the classifier, trained on all ``labels``, doesn't find toxic."""
     model = Toxicity()
-    scored = model.score(docs, model.train(labelled_documents(docs, labels)))
-    return scored.where("toxicity < 0.5").select(docs.columns)
+    scored = model.score(docs, model.train(labelled_documents(docs, labels, model.sample)), "_toxicity")
+    return scored.where("_toxicity < 0.5").select(docs.columns)
 
 
 def document_toxicity_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of all documents; a fifth of the labels, by hash of the doc_id, is held out of training."""
-    base = base_dir.rstrip("/")
-    held_out = F.expr("coalesce(crc32(cast(cast(doc_id as string) as binary)) % 5 = 0, false)")
+    base, model = base_dir.rstrip("/"), Toxicity()
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
-    model = Toxicity()
-    weights = model.train(labelled_documents(docs, spark.read.parquet(f"{base}/labels.parquet")).where(~held_out))
-    return model.score(docs, weights).select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+    labels = spark.read.parquet(f"{base}/labels.parquet").where(f"not {HELD_OUT}")
+    weights = model.train(labelled_documents(docs, labels, model.sample))
+    return model.score(docs, weights).select("doc_id", F.expr(HELD_OUT).alias("held_out"), F.col("toxicity").alias("score"),
                                              (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
