@@ -34,6 +34,8 @@ def channel_game_base(t: SourceTables, s: ScoringSettings) -> DataFrame:
     Reads the daily rollup when the inputs carry one: window A starts at
     midnight, so whole days sum to the same figures.
     """
+    if t.base is not None:
+        return t.base
     if t.daily is not None:
         return (t.daily.where(F.col("day") >= F.lit(s.window_a_start)).groupBy(CH, GM).agg(
             F.sum("samples").alias("samples"), F.sum("viewer_n").alias("viewer_n"),
