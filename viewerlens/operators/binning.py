@@ -26,7 +26,7 @@ def _row(one_row: DataFrame):
 
 
 def tier_edges(df: DataFrame, score: str, probs: Sequence[float] = (0.2, 0.5),
-               min_distinct: int = 3, part: str | None = None) -> DataFrame:
+               min_distinct: int = 3, part: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """One row: ``n_scores, distinct_scores, q_0.., min_score, max_score, rule``.
 
     Quantiles are exact and interpolated over all scores with +infinity last;
@@ -34,12 +34,13 @@ def tier_edges(df: DataFrame, score: str, probs: Sequence[float] = (0.2, 0.5),
     are at least ``min_distinct`` distinct scores, else the two-bin rule.
     When ``df`` is already range-partitioned on ``score`` and checkpointed
     (``quantiles.range_parts``), ``part`` names its partition column and the
-    scores are not partitioned again.
+    scores are not partitioned again. With ``by``, each of these few populations
+    has a row.
     """
     if part is None:
-        df, part = range_parts(df.select(F.col(score).cast("double").alias(score)), score), "part"
-    summary = range_summary(df, score, probs, part)
-    cols = [F.col("n").alias("n_scores"), F.col("distinct").alias("distinct_scores")]
+        df, part = range_parts(df.select(*by, F.col(score).cast("double").alias(score)), score, by=by), "part"
+    summary = range_summary(df, score, probs, part, by)
+    cols = [*by, F.col("n").alias("n_scores"), F.col("distinct").alias("distinct_scores")]
     cols += [F.col(f"q_{i}") for i in range(len(probs))]
     cols += [F.col("min_finite").alias("min_score"), F.col("max_finite").alias("max_score")]
     return summary.select(*cols).withColumn(
@@ -48,15 +49,18 @@ def tier_edges(df: DataFrame, score: str, probs: Sequence[float] = (0.2, 0.5),
 
 
 def assign_tiers(df: DataFrame, score: str, edges: DataFrame, alias: str,
-                 labels: Sequence[str] = ("Low", "Medium", "High")) -> DataFrame:
+                 labels: Sequence[str] = ("Low", "Medium", "High"), by: Sequence[str] = ()) -> DataFrame:
     """Right-closed tiers: ``score <= q_0`` first label, ``<= q_1`` second, else last.
 
     Under the two-bin rule: one distinct score gives the first label, otherwise
     ``score <= (min + max) / 2`` is the first label and the rest the last.
-    +infinity always takes the last label. Equal scores share a tier.
+    +infinity always takes the last label. Equal scores share a tier. With
+    ``by``, each population's scores meet its own row of ``edges``.
     """
-    s = F.col(score)
-    row = _row(edges)
+    s, columns = F.col(score), df.columns
+    if by:
+        df = df.join(edges.select(*by, F.struct(*edges.columns).alias("_edges")), [*by])
+    row = F.col("_edges") if by else _row(edges)
     e = {c: row[c] for c in edges.columns}
     nq = len(labels) - 1
     quantile = F.when(s <= e["q_0"], F.lit(labels[0]))
@@ -70,12 +74,7 @@ def assign_tiers(df: DataFrame, score: str, edges: DataFrame, alias: str,
             .when(e["distinct_scores"] <= 1, F.lit(labels[0]))
             .when(s <= mid, F.lit(labels[0]))
             .otherwise(F.lit(labels[-1])))
-    return df.withColumn(alias, tier)
-
-
-def quantile_tiers(df: DataFrame, score: str, alias: str, probs: Sequence[float] = (0.2, 0.5),
-                   labels: Sequence[str] = ("Low", "Medium", "High")) -> DataFrame:
-    return assign_tiers(df, score, tier_edges(df, score, probs, min_distinct=len(labels)), alias, labels)
+    return df.select(*[c for c in columns if c != alias], tier.alias(alias))
 
 
 def equal_width_tiers(df: DataFrame, score: str, alias: str,

@@ -56,8 +56,8 @@ def with_fences(stats: DataFrame, q1: str, q3: str, k: float,
             .withColumn(upper, F.col(q3) + F.lit(float(k)) * F.col(iqr)))
 
 
-def range_parts(df: DataFrame, value: str, partitions: int | None = None, part: str = "part") -> DataFrame:
-    """``df`` range-partitioned on ``value`` with the partition id in ``part``, checkpointed.
+def range_parts(df: DataFrame, value: str, partitions: int | None = None, part: str = "part", by: Sequence[str] = ()) -> DataFrame:
+    """``df`` range-partitioned on ``by`` and ``value`` with the partition id in ``part``, checkpointed.
 
     The checkpoint fixes which partition each row is in, so counts per partition
     and ranks inside a partition read the same rows. All columns are kept: a
@@ -66,14 +66,16 @@ def range_parts(df: DataFrame, value: str, partitions: int | None = None, part:
     spark = df.sparkSession
     checkpoint_dir(spark)
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (df.repartitionByRange(nparts, F.col(value))
+    return (df.repartitionByRange(nparts, *by, F.col(value))
             .withColumn(part, F.spark_partition_id())
             .checkpoint(eager=True))
 
 
-def range_summary(parts: DataFrame, value: str, probs: Sequence[float], part: str = "part") -> DataFrame:
+def range_summary(parts: DataFrame, value: str, probs: Sequence[float], part: str = "part", by: Sequence[str] = ()) -> DataFrame:
     """One row ``n, distinct, min_finite, max_finite, q_0, q_1, ...`` from :func:`range_parts` output.
 
+    With ``by``, columns that divide the rows into a few populations of any size, one row for each of these.
+
     Each partition is counted (rows, distinct values, finite range); range
     partitioning puts equal values in one partition, so distinct counts add up.
     The per-partition rows give every partition its rank offset, and only the
@@ -82,28 +84,28 @@ def range_summary(parts: DataFrame, value: str, probs: Sequence[float], part: st
     plan carries no scalar subqueries.
     """
     v = F.col(value).cast("double")
-    vals = parts.select(F.col(part).alias("part"), v.alias("v")).where(F.col("v").isNotNull())
+    vals = parts.select(*by, F.col(part).alias("part"), v.alias("v")).where(F.col("v").isNotNull())
     finite = F.when(is_finite(F.col("v")), F.col("v"))
-    counts = vals.groupBy("part").agg(F.count(F.lit(1)).alias("cnt"), F.count_distinct("v").alias("dst"),
+    counts = vals.groupBy(*by, "part").agg(F.count(F.lit(1)).alias("cnt"), F.count_distinct("v").alias("dst"),
                                       F.min(finite).alias("fmin"), F.max(finite).alias("fmax"))
     # At most one row per partition: the running offset and the total need no partitioning.
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*by).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     counts = (counts.withColumn("offset", F.coalesce(F.sum("cnt").over(before), F.lit(0)))
-              .withColumn("n", F.sum("cnt").over(Window.partitionBy())))
+              .withColumn("n", F.sum("cnt").over(Window.partitionBy(*by))))
     pos = [F.lit(float(p)) * (F.col("n") - F.lit(1)).cast("double") for p in probs]
     ends = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(side).alias("side"),
                               (F.floor(x) if side == "lo" else F.ceil(x)).cast("long").alias("k"),
                               (x - F.floor(x)).alias("frac"))
                      for i, x in enumerate(pos) for side in ("lo", "hi")])
-    wanted = (counts.select("part", "offset", "cnt", F.explode(ends).alias("e")).select("part", "offset", "cnt", "e.*")
+    wanted = (counts.select(*by, "part", "offset", "cnt", F.explode(ends).alias("e")).select(*by, "part", "offset", "cnt", "e.*")
               .where((F.col("k") >= F.col("offset")) & (F.col("k") < F.col("offset") + F.col("cnt")))
-              .select("part", (F.col("k") - F.col("offset")).alias("j"), "i", "side", "frac"))
-    # `wanted` has at most 2 * len(probs) rows.
-    picked = vals.join(F.broadcast(wanted.select("part").distinct()), "part")
-    local = Window.partitionBy("part").orderBy("v")
+              .select(*by, "part", (F.col("k") - F.col("offset")).alias("j"), "i", "side", "frac"))
+    # `wanted` has at most 2 * len(probs) rows for each population.
+    picked = vals.join(F.broadcast(wanted.select(*by, "part").distinct()), [*by, "part"])
+    local = Window.partitionBy(*by, "part").orderBy("v")
     ranked = picked.withColumn("j", F.row_number().over(local) - F.lit(1))
-    at = ranked.join(F.broadcast(wanted), ["part", "j"]).select("i", "side", "frac", "v")
-    rows = counts.select("cnt", "dst", "fmin", "fmax").unionByName(at, allowMissingColumns=True)
+    at = ranked.join(F.broadcast(wanted), [*by, "part", "j"]).select(*by, "i", "side", "frac", "v")
+    rows = counts.select(*by, "cnt", "dst", "fmin", "fmax").unionByName(at, allowMissingColumns=True)
     out = [F.coalesce(F.sum("cnt"), F.lit(0)).alias("n"), F.coalesce(F.sum("dst"), F.lit(0)).alias("distinct"),
            F.min("fmin").alias("min_finite"), F.max("fmax").alias("max_finite")]
     for i in range(len(probs)):
@@ -112,7 +114,7 @@ def range_summary(parts: DataFrame, value: str, probs: Sequence[float], part: st
         frac = F.max(F.when(F.col("i") == i, F.col("frac")))
         q = F.when((v_lo == v_hi) | (frac == 0), v_lo).otherwise(v_lo + frac * (v_hi - v_lo))
         out.append(q.alias(f"q_{i}"))
-    return rows.agg(*out)
+    return rows.groupBy(*by).agg(*out)
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],

@@ -17,6 +17,7 @@ the samples; AQE splits a skewed name's partition across tasks.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,18 +133,21 @@ def loyalty_frequencies(t: SourceTables, s: ScoringSettings) -> DataFrame:
 
 def clean_frequencies(t: SourceTables, s: ScoringSettings) -> DataFrame:
     """The loyalty frequency rows inside their name's fences: ``sum(freq)`` counts the clean samples."""
-    freq = loyalty_frequencies(t, s)
-    fences = name_fences(freq, s).select("name", "lower_bound", "upper_bound")
-    return freq.join(fences, "name").where(_inside())
+    return inside_fences(loyalty_frequencies(t, s), s)
+
+
+def inside_fences(freq: DataFrame, s: ScoringSettings, by: Sequence[str] = ("name",)) -> DataFrame:
+    fences = name_fences(freq, s, by).select(*by, "lower_bound", "upper_bound")
+    return freq.join(fences, [*by]).where(_inside())
 
 
-def name_fences(freq: DataFrame, s: ScoringSettings) -> DataFrame:
+def name_fences(freq: DataFrame, s: ScoringSettings, by: Sequence[str] = ("name",)) -> DataFrame:
     """Per name: samples, quartiles, IQR and fences; all NULL when the name has a NULL viewers value."""
-    per_value = freq.groupBy("name", "viewers").agg(F.sum("freq").alias("freq"))
-    q = group_quartiles(per_value, ["name"], "viewers", "freq")
+    per_value = freq.groupBy(*by, "viewers").agg(F.sum("freq").alias("freq"))
+    q = group_quartiles(per_value, by, "viewers", "freq")
     q = q.withColumnsRenamed({"q_0": "percentile_25", "q_1": "percentile_75"})
     return with_fences(q, "percentile_25", "percentile_75", s.fence_k).select(
-        "name", "samples", "percentile_25", "percentile_75", "iqr", "lower_bound", "upper_bound")
+        *by, "samples", "percentile_25", "percentile_75", "iqr", "lower_bound", "upper_bound")
 
 
 def viewer_quartiles(t: SourceTables, s: ScoringSettings) -> DataFrame:
@@ -174,12 +178,15 @@ def outlier_samples(t: SourceTables, s: ScoringSettings) -> DataFrame:
 
 def title_means(t: SourceTables, s: ScoringSettings) -> DataFrame:
     """Mean viewers and sample count per (name, title) of the clean samples, for supported titles."""
-    kept = clean_frequencies(t, s).where(F.col("title").isNotNull())
-    per = kept.groupBy("name", "title").agg(
+    return means_of_titles(clean_frequencies(t, s), s)
+
+
+def means_of_titles(clean: DataFrame, s: ScoringSettings, by: Sequence[str] = ("name",)) -> DataFrame:
+    per = clean.where(F.col("title").isNotNull()).groupBy(*by, "title").agg(
         F.sum(F.col("viewers") * F.col("freq")).alias("_vsum"),
         F.sum("freq").alias("count"))
     return (per.where(F.col("count") >= s.min_title_samples)
-            .select("name", "title", (F.col("_vsum") / F.col("count")).alias("mean"), "count"))
+            .select(*by, "title", (F.col("_vsum") / F.col("count")).alias("mean"), "count"))
 
 
 def raw_loyalty(t: SourceTables, s: ScoringSettings) -> DataFrame:
@@ -187,20 +194,27 @@ def raw_loyalty(t: SourceTables, s: ScoringSettings) -> DataFrame:
 
     A deviation of 0 gives +infinity for a positive mean; otherwise such a name is dropped.
     """
-    per = title_means(t, s).groupBy("name").agg(
+    return scores_of_means(title_means(t, s))
+
+
+def scores_of_means(means: DataFrame, by: Sequence[str] = ("name",)) -> DataFrame:
+    per = means.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_titles"),
         F.avg("mean").alias("mean"),
         F.stddev_samp("mean").alias("std"))
     score = (F.when(F.col("std") > 0, F.col("mean") / F.col("std"))
              .when((F.col("std") == 0) & (F.col("mean") > 0), F.lit(float("inf"))))
     return (per.where(F.col("_titles") >= 2).withColumn("score", score)
-            .where(F.col("score").isNotNull()).select("name", "mean", "std", "score"))
+            .where(F.col("score").isNotNull()).select(*by, "mean", "std", "score"))
 
 
 def standard_scores(t: SourceTables, s: ScoringSettings) -> DataFrame:
     """The raw scores with the standardised one beside them."""
-    return raw_loyalty(t, s).withColumn(
-        "final_loyalty_score", (F.col("score") - F.lit(s.score_center)) / F.lit(s.score_scale))
+    return standardised(raw_loyalty(t, s), s)
+
+
+def standardised(scores: DataFrame, s: ScoringSettings) -> DataFrame:
+    return scores.withColumn("final_loyalty_score", (F.col("score") - F.lit(s.score_center)) / F.lit(s.score_scale))
 
 
 def _scores_and_edges(t: SourceTables, s: ScoringSettings) -> tuple[DataFrame, DataFrame]:
