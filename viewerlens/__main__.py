@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--input", required=True, help="folder holding the five Parquet tables")
         p.add_argument("--output", required=True, help="folder of the published tables")
         p.add_argument("--master", default=None, help="Spark master; default: from spark-submit")
-    sub.choices["refresh"].add_argument("--as-of", type=_date, default=dt.date.today(), help="score this day; default: today")
+    sub.choices["refresh"].add_argument("--as-of", type=_date, help="score this day; default: today")
     sub.choices["backfill"].add_argument("--dates", type=_date, nargs="+", default=list(scorecard.HISTORY_DATES))
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
@@ -40,9 +40,9 @@ def main(argv: list[str] | None = None) -> int:
     tables = load_tables(spark, args.input)
     out = args.output.rstrip("/")
     if args.command == "refresh":
-        card = loads.refresh_scorecard(tables, ScoringSettings(as_of=args.as_of),
-                                       [VersionedParquetTable(f"{out}/channel_scorecard")],
-                                       VersionedParquetTable(f"{out}/stage_counts"))
+        targets, counts = [VersionedParquetTable(f"{out}/channel_scorecard")], VersionedParquetTable(f"{out}/stage_counts")
+        card = (loads.refresh_scorecard(tables, ScoringSettings(as_of=args.as_of), targets, counts) if args.as_of
+                else loads.refresh_today(tables, targets, counts))
         logging.info("published %d scorecard rows", card.count())
     else:
         hist = scorecard.scorecard_history(tables, ScoringSettings(), tuple(args.dates))

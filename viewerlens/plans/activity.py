@@ -17,6 +17,7 @@ from viewerlens.functions.arith import hours, ratio, trunc_div
 from viewerlens.functions.labels import shooter_segment, variety_label
 from viewerlens.functions.time import since
 from viewerlens.operators.shares import one_minus_hhi_of_values, with_share_of_group
+from viewerlens.plans.common import kept
 from viewerlens.settings import ScoringSettings
 from viewerlens.sources.tables import SourceTables, load_tables
 
@@ -46,6 +47,13 @@ def channel_game_base(t: SourceTables, s: ScoringSettings) -> DataFrame:
         F.sum("viewers").alias("viewer_sum"))
 
 
+def window_a_scanned(t: SourceTables, s: ScoringSettings) -> SourceTables:
+    """The inputs with window A aggregated and kept, so that a run's many uses of it scan the samples once."""
+    if t.base is not None or t.daily is not None:
+        return t
+    return t.replace(base=kept(channel_game_base(t, s), "window_a"))
+
+
 def title_set_flags(games: DataFrame, title_sets: DataFrame, s: ScoringSettings) -> DataFrame:
     """Per game: ``is_shooter`` / ``is_nongaming`` by exact title membership; NULL titles are in no set."""
     sets = title_sets.where(F.col("title").isNotNull()).groupBy("title").agg(

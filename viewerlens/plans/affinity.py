@@ -14,7 +14,7 @@ from viewerlens import schemas
 from viewerlens.functions.time import ntz
 from viewerlens.operators.neighbours import NeighbourSearch
 from viewerlens.operators.ranking import top_k_long
-from viewerlens.plans.activity import CH, GM, channel_game_base, eligible_channels
+from viewerlens.plans.activity import CH, GM, channel_game_base, eligible_channels, window_a_scanned
 from viewerlens.plans.common import query_runner
 from viewerlens.session import checkpoint_dir
 from viewerlens.settings import ScoringSettings
@@ -58,8 +58,7 @@ def game_affinity(t: SourceTables, s: ScoringSettings) -> DataFrame:
 
 def similar_channels(t: SourceTables, s: ScoringSettings, search: NeighbourSearch = NeighbourSearch()) -> DataFrame:
     """For every eligible channel, those whose samples are spread over titles most like its own."""
-    checkpoint_dir(t.stream_peeks.sparkSession)
-    t = t.replace(base=channel_game_base(t, s).checkpoint(eager=True))
+    t = window_a_scanned(t, s)
     mix = (t.base.join(title_numbers(t.games), GM).join(eligible_channels(t, s).select(CH), CH)
            .groupBy(CH, "title_id").agg(F.sum("samples").cast("double").alias("samples")))
     vectors = mix.groupBy(F.col(CH).alias("id")).agg(F.array_sort(F.collect_list(F.struct("title_id", "samples"))).alias("_mix"))

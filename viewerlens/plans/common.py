@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewerlens.session import work_path
 from viewerlens.settings import ScoringSettings
 from viewerlens.sources.tables import SourceTables, load_tables
 
@@ -20,6 +21,13 @@ def query_runner(fn: Callable[[SourceTables, ScoringSettings], DataFrame]):
     return runner
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back: later plans know its size and don't derive it again."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on ``key`` where NULL matches NULL, keeping one ``key`` column.
 

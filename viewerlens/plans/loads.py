@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from viewerlens import schemas
 from viewerlens.plans.activity import CH
-from viewerlens.plans.scorecard import channel_scorecard, stage_counts
+from viewerlens.plans.loyalty import loyalty_scores, windows_scanned
+from viewerlens.plans.scorecard import channel_profile, channel_scorecard, scorecard_of, stage_counts
 from viewerlens.plans.variety import genre_lookup
 from viewerlens.session import checkpoint_dir, work_path
 from viewerlens.settings import ScoringSettings
@@ -128,11 +129,12 @@ def refresh_scorecard(t: SourceTables, s: ScoringSettings, targets, counts_targe
     """The scheduled run: score every channel, report stage counts, and last replace the published tables.
 
     Scores and counts are complete before any published table is touched, so a failure
-    in either leaves the old ones in place.
+    in either leaves the old ones in place. The counts come from the stages of the scores.
     """
-    checkpoint_dir(t.stream_peeks.sparkSession)
-    card = channel_scorecard(t, s).checkpoint(eager=True)
-    counts = stage_counts(t, s).checkpoint(eager=True)
+    t = windows_scanned(t, s)
+    scores = loyalty_scores(t, s)
+    card = scorecard_of(channel_profile(t, s), scores, s).checkpoint(eager=True)
+    counts = stage_counts(t, s, scores, card).checkpoint(eager=True)
     for row in counts.collect():
         log.info("stage %s: %d rows", row.stage, row.rows)
     if counts_target is not None:
@@ -140,6 +142,12 @@ def refresh_scorecard(t: SourceTables, s: ScoringSettings, targets, counts_targe
     return publish_scorecard(card, targets)
 
 
+def refresh_today(t: SourceTables, targets, counts_target=None, s: ScoringSettings = ScoringSettings()) -> DataFrame:
+    """The scheduled run for the current date, which is read once, in the session's time zone."""
+    today = t.stream_peeks.sparkSession.range(1).select(F.current_date()).first()[0]
+    return refresh_scorecard(t, s.with_as_of(today), targets, counts_target)
+
+
 def scorecard_refresh_query(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_path(spark, "scorecard_refresh")
     return refresh_scorecard(load_tables(spark, base_dir), ScoringSettings(),

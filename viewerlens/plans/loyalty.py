@@ -27,9 +27,9 @@ from viewerlens.functions.arith import is_finite, is_pos_inf
 from viewerlens.functions.time import day_range, local_date, utc_day_bounds_in_zone
 from viewerlens.operators.binning import assign_tiers, equal_width_tiers as _equal_width, tier_edges
 from viewerlens.operators.quantiles import approx_group_quantiles, group_quartiles, range_parts, with_fences
-from viewerlens.plans.activity import CH, GM, content_mix
+from viewerlens.plans.activity import CH, GM, content_mix, window_a_scanned
 from viewerlens.session import checkpoint_dir
-from viewerlens.plans.common import query_runner
+from viewerlens.plans.common import kept, query_runner
 from viewerlens.settings import ScoringSettings
 from viewerlens.sources.tables import SourceTables
 
@@ -117,13 +117,25 @@ def window_b_frequencies(t: SourceTables, s: ScoringSettings) -> DataFrame:
     The fact rows are combined by ``(channel, game, viewers)`` before any join;
     ``sum(freq)`` equals the row count of the joined samples.
     """
+    return window_b_base(t, s).join(t.channels.select(CH, "name"), CH).join(t.games, GM)
+
+
+def window_b_base(t: SourceTables, s: ScoringSettings) -> DataFrame:
+    """Window B by ``(channel, game, viewers) -> freq``."""
+    if t.window_b is not None:
+        return t.window_b
     if t.daily_values is not None and not s.loyalty_zone:
         days = t.daily_values.where(F.col("day").between(F.lit(s.window_b_first_day), F.lit(s.as_of)))
-        freq = days.groupBy(CH, GM, "viewers").agg(F.sum("freq").alias("freq"))
-    else:
-        w = loyalty_window(t.stream_peeks, s)
-        freq = w.groupBy(CH, GM, "viewers").agg(F.count(F.lit(1)).alias("freq"))
-    return freq.join(t.channels.select(CH, "name"), CH).join(t.games, GM)
+        return days.groupBy(CH, GM, "viewers").agg(F.sum("freq").alias("freq"))
+    return loyalty_window(t.stream_peeks, s).groupBy(CH, GM, "viewers").agg(F.count(F.lit(1)).alias("freq"))
+
+
+def windows_scanned(t: SourceTables, s: ScoringSettings) -> SourceTables:
+    """The inputs with both windows aggregated and kept: a run then scans the samples once for each."""
+    t = window_a_scanned(t, s)
+    if t.window_b is not None or t.daily_values is not None:
+        return t
+    return t.replace(window_b=kept(window_b_base(t, s), "window_b"))
 
 
 def loyalty_frequencies(t: SourceTables, s: ScoringSettings) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewerlens.functions.arith import is_finite
@@ -18,10 +18,11 @@ from viewerlens.plans.activity import (CH, CHANNEL_ACV_SQL, CHANNEL_GAME_ACTIVIT
 from viewerlens.plans.loyalty import LOYALTY_ROWS_SQL, LOYALTY_SCORES_SQL, SAMPLE_SLICE_EXTRACT_SQL, TITLE_MEANS_SQL, CLEAN_SAMPLES_SQL
 from viewerlens.plans.variety import VARIETY_SCORES_SQL
 from viewerlens.plans.common import query_runner
-from viewerlens.plans.rollup import with_daily_rollups
+from viewerlens.plans.rollup import Rollups, differences, with_daily_rollups
 from viewerlens.schemas import SCORECARD_COLUMNS
+from viewerlens.session import work_path
 from viewerlens.settings import ScoringSettings
-from viewerlens.sources.tables import SourceTables
+from viewerlens.sources.tables import SourceTables, load_tables
 
 PROFILE_COLUMNS = (
     [CH, "name", "acv", "lang", "shooter_group", "pct_shooter_airtime", "pct_nonshooter_airtime",
@@ -34,6 +35,7 @@ def channel_profile(t: SourceTables, s: ScoringSettings) -> DataFrame:
 
     The variety columns come from the channel's name; ids sharing a name get the same ones.
     """
+    t = activity.window_a_scanned(t, s)
     mix = activity.content_mix_detail(t, s).withColumn(
         "shooter_group", shooter_segment("shooter_samples", "all_samples", s.shooter_cuts))
     acv = activity.channel_acv(t, s)
@@ -50,15 +52,21 @@ def scorecard_of(profile: DataFrame, scores: DataFrame, s: ScoringSettings) -> D
 
 def channel_scorecard(t: SourceTables, s: ScoringSettings) -> DataFrame:
     """The published scorecard: one row per channel whose name has a loyalty score."""
+    t = loyalty.windows_scanned(t, s)
     return scorecard_of(channel_profile(t, s), loyalty.loyalty_scores(t, s), s)
 
 
-def stage_counts(t: SourceTables, s: ScoringSettings) -> DataFrame:
+def stage_counts(t: SourceTables, s: ScoringSettings, scores: DataFrame | None = None, card: DataFrame | None = None) -> DataFrame:
     """Row counts after each stage of the scoring run, for monitoring.
 
     Sample-level stages are counted as sums of their frequency tables, so the
-    counts scan the samples no more often than the scoring itself does.
+    samples are scanned once for each window. A run that has its loyalty ``scores``
+    and its score``card`` passes them on, so that neither is computed again.
     """
+    t = loyalty.windows_scanned(t, s)
+    scores = loyalty.loyalty_scores(t, s) if scores is None else scores
+    card = scorecard_of(channel_profile(t, s), scores, s) if card is None else card
+
     def rows(df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("rows"))
 
@@ -72,10 +80,10 @@ def stage_counts(t: SourceTables, s: ScoringSettings) -> DataFrame:
         ("eligible_samples", summed(loyalty.loyalty_frequencies(t, s))),
         ("clean_samples", summed(loyalty.clean_frequencies(t, s))),
         ("title_means", rows(loyalty.title_means(t, s))),
-        ("loyalty", rows(loyalty.loyalty_scores(t, s))),
+        ("loyalty", rows(scores)),
         ("game_shares", rows(activity.game_shares(t, s))),
         ("variety", rows(variety.variety_scores(t, s))),
-        ("scorecard", rows(channel_scorecard(t, s))),
+        ("scorecard", rows(card)),
     ]
     return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("stage"), "rows") for name, df in stages])
 
@@ -113,7 +121,7 @@ def scorecard_history(t: SourceTables, s: ScoringSettings, dates=HISTORY_DATES)
     The samples are rolled up by day once; every date's scorecard reads the
     rollups, so the sample table is scanned once for the whole backfill.
     """
-    if not s.loyalty_zone:
+    if t.daily is None and not s.loyalty_zone:
         t = with_daily_rollups(t, s.with_as_of(min(dates)).window_a_start, max(dates))
     return reduce(DataFrame.unionByName, [scorecard_as_of(t, s, d) for d in dates])
 
@@ -121,7 +129,7 @@ def scorecard_history(t: SourceTables, s: ScoringSettings, dates=HISTORY_DATES)
 def tier_transitions(t: SourceTables, s: ScoringSettings,
                      old: dt.date = dt.date(2024, 3, 18), new: dt.date = dt.date(2024, 4, 1)) -> DataFrame:
     """Loyalty tier and variety label of each channel on two run dates, and whether either changed."""
-    if not s.loyalty_zone:
+    if t.daily is None and not s.loyalty_zone:
         t = with_daily_rollups(t, s.with_as_of(min(old, new)).window_a_start, max(old, new))
     keep = ["loyalty_category", "variety_cat", "final_loyalty_score"]
     a = scorecard_as_of(t, s, old).select(CH, *[F.col(c).alias(f"old_{c}") for c in keep])
@@ -133,6 +141,22 @@ def tier_transitions(t: SourceTables, s: ScoringSettings,
         "old_final_loyalty_score", "new_final_loyalty_score", changed.alias("changed"))
 
 
+def check_rollups(rollups: Rollups, t: SourceTables, s: ScoringSettings) -> None:
+    """Fail unless the scorecard of ``s.as_of`` is the same from the rollups as from the samples."""
+    rolled, sampled = (scorecard_as_of(x, s, s.as_of).drop("as_of") for x in (rollups.tables(t), t))
+    wrong = differences(rolled, sampled).count()
+    if wrong:
+        raise ValueError(f"{wrong} channels score otherwise from the rollups than from the samples")
+
+
+def loyalty_window_rollup_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Roll up all samples, check the rollups by the latest scorecard, and return the rollup by viewer count."""
+    t, rollups = load_tables(spark, base_dir), Rollups(work_path(spark, "rollups"))
+    rollups.load(t.stream_peeks)
+    check_rollups(rollups, t, ScoringSettings())
+    return rollups.values(spark).select("day", CH, "twitch_game_id", "viewers", "samples")
+
+
 channel_profile_query = query_runner(channel_profile)
 channel_scorecard_query = query_runner(channel_scorecard)
 stage_counts_query = query_runner(stage_counts)
@@ -204,3 +228,7 @@ STAGE_COUNTS_SQL = "\nUNION ALL\n".join(
         ("window_b", SAMPLE_SLICE_EXTRACT_SQL), ("eligible_samples", LOYALTY_ROWS_SQL),
         ("clean_samples", CLEAN_SAMPLES_SQL), ("title_means", TITLE_MEANS_SQL), ("loyalty", LOYALTY_SCORES_SQL),
         ("game_shares", GAME_SHARES_SQL), ("variety", VARIETY_SCORES_SQL), ("scorecard", CHANNEL_SCORECARD_SQL)]))
+
+LOYALTY_WINDOW_ROLLUP_SQL = """
+SELECT CAST(pulled_at AS DATE) AS day, twitch_channel_id, twitch_game_id, viewers, count(*) AS samples FROM stream_peeks GROUP BY ALL
+"""

@@ -20,9 +20,9 @@ class SourceTables:
 
     ``daily`` and ``daily_values`` are optional day-grain rollups of
     ``stream_peeks`` (see ``plans.rollup``); when present, jobs whose windows
-    start and end at midnight read them instead of the samples. ``base`` is
-    the activity window by channel and game (see ``plans.activity``), for runs
-    that use it more than once.
+    start and end at midnight read them instead of the samples. ``base`` and
+    ``window_b`` are the two windows of one run, already aggregated (see
+    ``plans.loyalty.windows_scanned``).
     """
 
     stream_peeks: DataFrame
@@ -33,9 +33,10 @@ class SourceTables:
     daily: DataFrame | None = None
     daily_values: DataFrame | None = None
     base: DataFrame | None = None
+    window_b: DataFrame | None = None
 
     def replace(self, **frames: DataFrame) -> "SourceTables":
-        values = {k: getattr(self, k) for k in [*schemas.SOURCES, "daily", "daily_values", "base"]}
+        values = {k: getattr(self, k) for k in [*schemas.SOURCES, "daily", "daily_values", "base", "window_b"]}
         values.update(frames)
         return SourceTables(**values)
 
