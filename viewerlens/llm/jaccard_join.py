@@ -26,17 +26,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewerlens.llm.components import connected_components
-from viewerlens.llm.scratch import written
+from viewerlens.llm.scratch import few, written
 from viewerlens.llm.sketch import summed_vector
 from viewerlens.llm.text import flat_lists, long_lists, mix, shingle_sets, slices, split_words
 
 SKETCH = 1 << 20
 BUCKET_ENTRIES = 250_000
 GROUP_VALUES = 500_000
+MARKS = 2048
 
 
 @dataclass(frozen=True)
@@ -61,8 +62,8 @@ class JaccardJoin:
         met = written(self._regions(classes, 1 + entries // BUCKET_ENTRIES), "regions")
         members = met.unionByName(classes.select(F.explode("wide").alias("cell"), "id", "n"))
         members = written(members, "members")
-        ids = members.select(F.col("id").alias("doc_id")).distinct()
-        sets = written(self._sets(docs.select("doc_id", "text").join(ids, "doc_id")), "sets")
+        ids = written(members.select(F.col("id").alias("doc_id")).distinct(), "ids")
+        sets = written(self._sets(docs.select("doc_id", "text").join(few(ids), "doc_id")), "sets")
         # First each set meets the smallest that it shares a region with. This joins most groups of near copies.
         heads = written(members.groupBy("cell").agg(F.min(F.struct("id", "n")).alias("p")), "heads")
         first = members.join(heads, "cell").where("id > p.id").where(self._sized("n", "p.n")).groupBy(F.col("id").alias("b")).agg(
@@ -170,15 +171,35 @@ class JaccardJoin:
                 .groupBy("bucket").applyInArrow(meet, "cell long, id long, n long"))
 
     def _sets(self, docs: DataFrame) -> DataFrame:
-        """``(id, shingles)`` of the given documents."""
+        """``(id, shingles, marks)`` of the given documents; the marks are bits that the shingles set."""
         n = self.words
 
+        def marks(s: np.ndarray) -> np.ndarray:
+            bits = np.zeros(MARKS, np.uint8)
+            bits[(s % np.uint64(MARKS)).astype(np.int64)] = 1
+            return np.packbits(bits).view(np.uint64)
+
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                yield pa.record_batch({"id": batch.column("doc_id"), "shingles": long_lists(
-                    shingle_sets(split_words(batch.column("text"), lower=True), n))})
+                found = shingle_sets(split_words(batch.column("text"), lower=True), n)
+                yield pa.record_batch({"id": batch.column("doc_id"), "shingles": long_lists(found), "marks": long_lists([marks(s) for s in found])})
+
+        return docs.select("doc_id", "text").mapInArrow(sets, "id long, shingles array<bigint>, marks array<bigint>")
+
+    def _possible(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The ``pairs (a, b, na, nb)`` that may be linked by their marks.
+
+        A bit that only one of two sets has stands for at least one shingle that the other lacks. This leaves
+        out most unrelated pairs, and never a linked one, without a look at their shingles.
+        """
+        def beyond(x: str, y: str) -> Column:
+            only = F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q))))
+            return F.aggregate(only, F.lit(0), lambda total, k: total + k)
 
-        return docs.select("doc_id", "text").mapInArrow(sets, "id long, shingles array<bigint>")
+        marked = [sets.select(F.col("id").alias(side), F.col("marks").alias(f"m{side}")) for side in "ab"]
+        most = F.least(F.col("na") - beyond("ma", "mb"), F.col("nb") - beyond("mb", "ma"))
+        return (pairs.join(marked[0], "a").join(marked[1], "b").withColumn("common", most).where(self._linked())
+                .select("a", "b", "na", "nb").distinct())
 
     def _measure(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """Add the number of ``common`` shingles to pairs ``(a, b, na, nb)``.
@@ -186,8 +207,10 @@ class JaccardJoin:
         Each pair is measured beside ``a``. The pairs of one ``a`` are dealt to as many
         groups as their total size asks for, and ``a`` goes along to each.
         """
+        pairs = written(self._possible(pairs, sets), "possible")
         groups = pairs.groupBy("a").agg((1 + F.sum("nb") / GROUP_VALUES).cast("long").alias("k"))
         told = written(pairs.join(groups, "a").withColumn("part", F.expr("pmod(xxhash64(b), k)")).drop("k"), "pairs")
+        sets = sets.select("id", "shingles").join(few(written(told.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ids")), "id", "left_semi")
         hubs = told.select("a", "part").distinct().join(sets.withColumnRenamed("id", "a"), "a")
         hubs = hubs.select("a", "part", F.lit(None).cast("long").alias("b"), F.lit(0).cast("long").alias("na"), F.lit(0).cast("long").alias("nb"), "shingles")
         rest = told.join(sets.withColumnRenamed("id", "b"), "b").select(hubs.columns)

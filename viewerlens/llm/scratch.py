@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viewerlens.session import work_path
 
@@ -24,3 +25,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def few(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``ids``, to be sent to every task of a join if there are at most ``most`` of them, so that long rows stay in place."""
+    return F.broadcast(ids) if ids.limit(most + 1).count() <= most else ids
