@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from viewerlens.llm.scratch import few, written
 from viewerlens.session import work_path
 
 END = "\r\n\r\n"
@@ -44,7 +45,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     # Only repeated payloads need a look at the others, so the pages themselves aren't dealt out by digest.
     copies = (rows.select("page_id", "digest").join(firsts.where("n > 1"), "digest").where("first is not null and coalesce(page_id > first, true)")
               .select(F.col("page_id").alias("copy_id"), F.col("digest").alias("copy_digest"), "first").distinct())
-    rows = rows.join(copies, F.col("page_id").eqNullSafe(F.col("copy_id")) & (F.col("digest") == F.col("copy_digest")), "left")
+    rows = rows.join(few(written(copies, "copies")), F.col("page_id").eqNullSafe(F.col("copy_id")) & (F.col("digest") == F.col("copy_digest")), "left")
     revisit = F.col("first").isNotNull()
     body = F.when(revisit, "").otherwise(F.col("html"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))
@@ -52,7 +53,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     record = F.concat(
         F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", name), line("WARC-Target-URI", F.col("url")),
-        line("WARC-Date", F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", F.date_format(F.to_utc_timestamp("captured_at", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")), line("WARC-Payload-Length", F.col("bytes")),
         F.when(revisit, line("WARC-Refers-To", F.format_string("<urn:page:%d>", "first"))).otherwise(""),
         line("Content-Length", F.octet_length(body)), F.lit("\r\n"), body)
