@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 LONG_WORD = 256
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -89,7 +89,7 @@ def split_words(texts: pa.Array, lower: bool = False, breaks: np.ndarray = _SEPA
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that a piece holds a few MB of text, or one longer text."""
+    """Cut Arrow batches so that a piece holds about a MB of text, or one longer text."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         piece = np.cumsum(size.astype(np.int64)) // SLICE_BYTES
