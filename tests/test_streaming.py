@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from tests.conftest import data_dir
+from viewerlens import schemas
 from viewerlens.plans.sessions import LIVE_SESSIONS_SQL
 from viewerlens.streaming import jobs
 from viewerlens.testing import assert_same_rows, duckdb_frame
@@ -52,3 +53,11 @@ def test_stream_reads_one_file_or_a_folder(spark, tmp_path, parts):
         spark.read.parquet(source).repartition(parts).write.parquet(str(tmp_path / "stream_peeks.parquet"))
     got = jobs.stream_live_now_query(spark, str(tmp_path) if parts else data_dir("sf0.001"))
     assert_same_rows(got, duckdb_frame(data_dir("sf0.001"), jobs.STREAM_LIVE_NOW_SQL))
+
+
+@pytest.mark.parametrize("run", [jobs.run_clean_ingest, jobs.run_channel_game_totals, jobs.run_live_now, jobs.run_hourly_game_viewers, jobs.run_live_sessions])
+def test_no_samples_give_no_rows(spark, tmp_path, run):
+    (tmp_path / "none").mkdir()
+    spark.createDataFrame([], schemas.STREAM_PEEKS).write.parquet(str(tmp_path / "empty"))
+    for folder in ("none", "empty"):
+        assert run(spark, jobs.StreamSource(str(tmp_path / folder)), str(tmp_path / f"{folder}-out")).count() == 0

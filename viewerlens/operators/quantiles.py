@@ -136,8 +136,10 @@ def approx_group_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     """Per-group quantiles from Spark's mergeable quantile sketch.
 
     Memory per group is bounded by ``accuracy``; each result is a value of the
-    group whose rank is within ``n / accuracy`` of the requested rank.
+    group whose rank is within ``n / accuracy`` of the requested rank. A group
+    holding any NULL value gets NULL quantiles.
     """
     arr = F.percentile_approx(F.col(value), F.array(*[F.lit(float(p)) for p in probs]), accuracy)
-    agg = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("samples"), arr.alias("_q"))
+    whole = F.count(F.col(value)) == F.count(F.lit(1))
+    agg = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("samples"), F.when(whole, arr).alias("_q"))
     return agg.select(*keys, "samples", *[F.col("_q")[i].cast("double").alias(f"q_{i}") for i in range(len(probs))])

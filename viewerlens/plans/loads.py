@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from viewerlens import schemas
 from viewerlens.plans.activity import CH
+from viewerlens.plans.common import kept
 from viewerlens.plans.loyalty import loyalty_scores, windows_scanned
 from viewerlens.plans.scorecard import channel_profile, channel_scorecard, scorecard_of, stage_counts
 from viewerlens.plans.variety import genre_lookup
@@ -80,23 +81,35 @@ def invalid_sample(df: DataFrame) -> F.Column:
     return F.coalesce((F.col("viewers") < 0) | (F.col("ingested_at") < F.col("pulled_at")), F.lit(False))
 
 
-SAMPLE_TABLE = T.StructType([*schemas.STREAM_PEEKS.fields, T.StructField("valid", T.BooleanType()), T.StructField("day", T.DateType())])
+SAMPLE_TABLE = T.StructType([*schemas.STREAM_PEEKS.fields, T.StructField("day", T.DateType())])
 
 
-def load_sample_batch(batch: DataFrame, table_path: str) -> LoadResult:
-    """Load raw sample files into the day-partitioned sample table; safe to rerun.
+def replace_days(rows: DataFrame, days: DataFrame, path: str) -> DataFrame:
+    """Replace the given ``days`` of the day-partitioned table at ``path`` by ``rows``, also those without any.
 
-    Rows that agree in all five columns count once. Invalid rows stay in the table's day
-    with ``valid`` false and make up the quarantine. So a batch replaces all that the table
-    has of its days, also when a day's rows are now all valid or all invalid, and leaves
-    other days as they are. A large day is written by several tasks.
+    A large day is written by several tasks. Other days stay as they are.
     """
-    rows = batch.select(*schemas.STREAM_PEEKS.fieldNames(), (~invalid_sample(batch)).alias("valid"),
-                        F.to_date("pulled_at").alias("day")).dropDuplicates()
+    spark = rows.sparkSession
     (rows.hint("rebalance", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(table_path))
-    table = batch.sparkSession.read.schema(SAMPLE_TABLE).parquet(table_path)
-    return LoadResult(table.where("valid").drop("valid"), table.where("not valid").drop("valid"))
+     .partitionBy("day").parquet(path))
+    table = spark.read.schema(SAMPLE_TABLE).parquet(path)
+    gone = table.select("day").distinct().join(days, "day", "left_semi").join(rows.select("day").distinct(), "day", "left_anti")
+    for (day,) in gone.collect():  # days of this batch that had rows before, and have none now
+        rows.limit(0).drop("day").write.mode("overwrite").parquet(f"{path}/day={day}")
+    return spark.read.schema(SAMPLE_TABLE).parquet(path)
+
+
+def load_sample_batch(batch: DataFrame, table_path: str, quarantine_path: str | None = None) -> LoadResult:
+    """Load raw sample files into the day-partitioned sample table; safe to rerun.
+
+    Rows that agree in all five columns count once. Invalid rows go to a table of their own, beside
+    the samples unless a path is given. A batch replaces all that both tables have of its days.
+    """
+    rows = kept(batch.select(*schemas.STREAM_PEEKS.fieldNames(), (~invalid_sample(batch)).alias("valid"),
+                             F.to_date("pulled_at").alias("day")).dropDuplicates(), "sample_batch")
+    days = rows.select("day").distinct()
+    return LoadResult(replace_days(rows.where("valid").drop("valid"), days, table_path),
+                      replace_days(rows.where("not valid").drop("valid"), days, quarantine_path or f"{table_path}_quarantine"))
 
 
 def sample_batch_load_query(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -170,22 +170,23 @@ def _inside(lower="lower_bound", upper="upper_bound") -> F.Column:
     return (F.col("viewers") >= F.col(lower)) & (F.col("viewers") <= F.col(upper))
 
 
+def fenced_samples(t: SourceTables, s: ScoringSettings) -> DataFrame:
+    """Loyalty samples of names with fences, and these; the samples meet one small table by channel id."""
+    fences = viewer_quartiles(t, s).where(F.col("lower_bound").isNotNull()).select("name", "lower_bound", "upper_bound")
+    channels = kept(t.channels.select(CH, "name").join(fences, "name"), "fences")
+    return loyalty_window(t.stream_peeks, s).join(channels, CH).join(t.games, GM)
+
+
 def clean_samples(t: SourceTables, s: ScoringSettings) -> DataFrame:
     """Loyalty samples inside their name's fences (inclusive); names with NULL viewers keep nothing."""
-    fences = viewer_quartiles(t, s).select("name", "lower_bound", "upper_bound")
-    return (loyalty_samples(t, s).join(fences, "name").where(_inside())
-            .select("name", "title", CH, "viewers", GM))
+    return fenced_samples(t, s).where(_inside()).select("name", "title", CH, "viewers", GM)
 
 
 def outlier_samples(t: SourceTables, s: ScoringSettings) -> DataFrame:
     """Loyalty samples outside their name's fences, with the fences and the side they fell on."""
-    fences = viewer_quartiles(t, s).where(F.col("lower_bound").isNotNull())
-    fences = fences.select("name", "lower_bound", "upper_bound")
-    out = loyalty_samples(t, s).join(fences, "name").where(
-        (F.col("viewers") < F.col("lower_bound")) | (F.col("viewers") > F.col("upper_bound")))
     side = F.when(F.col("viewers") > F.col("upper_bound"), F.lit("high")).otherwise(F.lit("low"))
-    return out.select("name", "title", CH, GM, "pulled_at", "viewers", "lower_bound", "upper_bound",
-                      side.alias("side"))
+    return fenced_samples(t, s).where(~_inside()).select(
+        "name", "title", CH, GM, "pulled_at", "viewers", "lower_bound", "upper_bound", side.alias("side"))
 
 
 def title_means(t: SourceTables, s: ScoringSettings) -> DataFrame:
@@ -276,9 +277,7 @@ def score_scale_fit(t: SourceTables, s: ScoringSettings) -> DataFrame:
 
 def approx_viewer_quartiles(t: SourceTables, s: ScoringSettings, accuracy: int = 10000) -> DataFrame:
     """Per-name quartiles from a bounded-memory sketch; names with NULL viewers are left out."""
-    rows = loyalty_samples(t, s)
-    clean = rows.join(rows.where(F.col("viewers").isNull()).select("name").distinct(), "name", "left_anti")
-    q = approx_group_quantiles(clean, ["name"], "viewers", (0.25, 0.75), accuracy)
+    q = approx_group_quantiles(loyalty_samples(t, s), ["name"], "viewers", (0.25, 0.75), accuracy).where(F.col("q_0").isNotNull())
     q = q.withColumnsRenamed({"q_0": "percentile_25", "q_1": "percentile_75"})
     return with_fences(q, "percentile_25", "percentile_75", s.fence_k).select(
         "name", "samples", "percentile_25", "percentile_75", "iqr", "lower_bound", "upper_bound")

@@ -74,7 +74,7 @@ def run_channel_game_totals(spark: SparkSession, src: StreamSource, root: str) -
         F.max("pulled_at").alias("last_pulled_at"))
     log = UpsertLog(_path(root, "totals"), (CH, GM))
     run_to_end(start_upsert(agg, log, _path(root, "_ckpt")))
-    cur = log.current(spark)
+    cur = log.current(spark, agg.schema)
     return cur.select(CH, GM, "samples", "viewer_sum", trunc_div("viewer_sum", 6).alias("hours_watched"),
                       "last_pulled_at")
 
@@ -92,7 +92,7 @@ def run_live_now(spark: SparkSession, src: StreamSource, root: str) -> DataFrame
         F.col("_l._i").alias("ingested_at"))
     log = UpsertLog(_path(root, "live_now"), (CH,))
     run_to_end(start_upsert(agg, log, _path(root, "_ckpt")))
-    return log.current(spark)
+    return log.current(spark, agg.schema)
 
 
 def run_hourly_game_viewers(spark: SparkSession, src: StreamSource, root: str) -> DataFrame:
@@ -107,7 +107,7 @@ def run_hourly_game_viewers(spark: SparkSession, src: StreamSource, root: str) -
         F.count("viewers").alias("viewer_n"))
     log = UpsertLog(_path(root, "hour_game_channel"), ("window_start", GM, CH))
     run_to_end(start_upsert(agg, log, _path(root, "_ckpt")))
-    cur = log.current(spark)
+    cur = log.current(spark, agg.schema)
     return cur.groupBy("window_start", GM).agg(
         F.sum("samples").alias("samples"), F.count(F.lit(1)).alias("channels"),
         F.sum("viewer_sum").alias("viewer_sum"), F.sum("viewer_n").alias("_vn")
@@ -125,7 +125,7 @@ def run_live_sessions(spark: SparkSession, src: StreamSource, root: str, gap_min
         F.max("viewers").alias("_peak"))
     log = UpsertLog(_path(root, "instant_games"), (CH, "pulled_at", GM))
     run_to_end(start_upsert(agg, log, _path(root, "_ckpt")))
-    cur = log.current(spark)
+    cur = log.current(spark, agg.schema)
     inst = cur.groupBy(CH, "pulled_at").agg(F.sum("samples").alias("samples"), F.sum("_vs").alias("_vs"),
                                             F.sum("_vn").alias("_vn"), F.max("_peak").alias("_peak"))
     games = cur.where(F.col(GM).isNotNull()).select(CH, "pulled_at", GM)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,12 +26,15 @@ class UpsertLog:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH).parquet(self.path))
 
-    def current(self, spark: SparkSession, schema=None) -> DataFrame:
-        """The newest row of each key. Keys compare NULL-safe, so a NULL key is a key of its own."""
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
-        log = reader.parquet(self.path)
+    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """The newest row of each key; none while nothing has arrived. Keys compare NULL-safe, so a NULL key is a key of its own."""
+        logged = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+        try:
+            log = spark.read.schema(logged).parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            log = spark.createDataFrame([], logged)
         cols = [c for c in log.columns if c != BATCH]
         # max_by combines on the map side: a key changed in every batch still costs one row per task.
         newest = log.groupBy(*self.key).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_row"))
