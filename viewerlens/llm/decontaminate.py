@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewerlens.llm.scratch import written
+from viewerlens.llm.scratch import few, written
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,10 @@ class Decontamination:
                   .select("doc_id", F.posexplode_outer(self._shingles("w")).alias("pos", "shingle")).join(anchors, "shingle")
                   .select("doc_id", F.greatest(F.lit(0), F.col("pos") - F.col("at")).alias("start"), "length"))
         placed = placed.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("windows"))
-        windows = (docs.select("doc_id", "text").join(placed, "doc_id").withColumn("w", self._words("text"))
+        # Only texts with a window are dealt out.
+        placed = written(placed, "placed-windows")
+        texts = docs.select("doc_id", "text").join(few(placed.select("doc_id")), "doc_id", "left_semi")
+        windows = (texts.join(placed, "doc_id").withColumn("w", self._words("text"))
                    .select("doc_id", self._shingles("w").alias("all"), "windows")
                    .select("doc_id", F.explode_outer(F.expr(f"transform(windows, v -> struct(v.start, v.length, slice(all, v.start + 1, v.length - {self.words - 1}) as window))")).alias("v"))
                    .select("doc_id", "v.*").withColumn("f", self._fingerprint("window"))
@@ -88,7 +91,8 @@ class Decontamination:
 
     def clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows of ``docs`` that hold no benchmark item, all columns kept."""
-        return docs.join(self.leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+        found = written(self.leaks(docs, benchmark).select("doc_id").distinct(), "leaks")
+        return docs.join(few(found), "doc_id", "left_anti").select(docs.columns)
 
 
 def benchmark_leaks_query(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewerlens.llm.components import connected_components
@@ -91,11 +91,15 @@ class JaccardJoin:
     def representatives(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` with the smallest doc_id of their component, all columns kept.
 
-        Of rows that repeat a doc_id one stays. Rows with a null doc_id all stay.
+        Of rows that repeat a doc_id the one with the least text stays, null first. Rows with a null doc_id all stay.
         """
         copies = written(self.components(docs).where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-        rows = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").select(docs.columns)
-        return rows.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+        repeated = written(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated")
+        # Few rows need a look at others; the rest stays where it is.
+        rows, repeated = docs.join(few(copies), "doc_id", "left_anti").select(docs.columns), few(repeated)
+        least = Window.partitionBy("doc_id").orderBy("text")
+        several = rows.join(repeated, "doc_id", "left_semi").withColumn("_row", F.row_number().over(least)).where("_row = 1")
+        return rows.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(several.select(docs.columns))
 
     def _sized(self, a: str, b: str) -> str:
         """Whether two sets' sizes allow a link."""
