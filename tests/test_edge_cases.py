@@ -137,3 +137,19 @@ def test_game_switch_counts(spark):
     r = sessions.game_switches(t, S).collect()[0]
     assert (r.instants, r.switches, r.games) == (6, 2, 2)
     assert abs(r.mean_ratio - (2.0 + 2.0) / 2) < 1e-12
+
+
+def test_samples_shrink_to_stretches_before_sessions_are_cut(spark):
+    # Two days without a break, one game after the other, then a pause of 40 minutes.
+    base = dt.datetime(2024, 2, 1)
+    minutes = [*range(0, 2 * 24 * 60, 10), 2 * 24 * 60 + 30]
+    rows = [(1, 1 + m // 1000, m, base + dt.timedelta(minutes=m), base) for m in minutes]
+    t = tables(spark, rows, [(1, "a", "en")], [(1, "G")])
+    stretches = sessions.stretches_of(t.stream_peeks, 30)
+    assert stretches.count() == 5  # games 1 and 2 on the first day, 2 and 3 on the second, and the last sample
+    # Arriving in two parts, the stretches overlap.
+    odd = F.minute("pulled_at") % 20 == 10
+    parts = sessions.stretches_of(t.stream_peeks.where(odd), 30).unionByName(sessions.stretches_of(t.stream_peeks.where(~odd), 30))
+    for found in (stretches, parts):
+        got = sorted((r.started_at, r.ended_at, r.samples, r.peak_viewers, r.games) for r in sessions.sessions_of_stretches(found, 30).collect())
+        assert got == [(base, base + dt.timedelta(minutes=2870), 288, 2870, 3), (base + dt.timedelta(minutes=2910), base + dt.timedelta(minutes=2910), 1, 2910, 1)]

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -39,24 +39,25 @@ def with_previous(df: DataFrame, key: Sequence[str], order: str, carry: Sequence
 
 
 def with_gap_sessions(df: DataFrame, key: Sequence[str], ts: str, gap_seconds: int,
-                      bucket: Column, alias: str = "session_start") -> DataFrame:
+                      bucket: Column, alias: str = "session_start", until: str | None = None) -> DataFrame:
     """Add the start of each row's session: a new session begins after a gap of more than ``gap_seconds``.
 
-    ``ts`` must be unique within a key (pass distinct instants), and ``bucket``
-    must not decrease as ``ts`` grows. A gap of exactly ``gap_seconds``
+    A row covers the time from ``ts`` to ``until``, or ``ts`` alone; rows may repeat
+    or overlap. ``bucket`` must not decrease as ``ts`` grows, and a row must end in
+    the bucket it begins in. A gap of exactly ``gap_seconds``
     continues the session. Sessions found inside a bucket come from one window
     over ``(key, bucket)``; whether a bucket's first row starts a session, and
     which session earlier rows continue, come from a per-bucket summary.
     """
     # Wall-clock differences, which no session time zone changes.
     limit = F.make_dt_interval(secs=F.lit(gap_seconds))
+    until = until or ts
     b = df.withColumn("_bucket", bucket)
     inner = Window.partitionBy(*key, "_bucket").orderBy(ts)
-    prev = F.lag(ts).over(inner)
-    b = b.withColumn("_start_in", F.when(F.col(ts) - prev > limit, F.col(ts)))
+    b = b.withColumn("_start_in", session_start(ts, until, limit, inner))
     b = b.withColumn("_run_in", F.max("_start_in").over(inner.rowsBetween(Window.unboundedPreceding, 0)))
     summary = b.groupBy(*key, "_bucket").agg(
-        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max("_start_in").alias("_last_in"))
+        F.min(ts).alias("_first"), F.max(until).alias("_last"), F.max("_start_in").alias("_last_in"))
     over = Window.partitionBy(*key).orderBy("_bucket")
     prev_last = F.lag("_last").over(over)
     summary = summary.withColumn(
@@ -69,3 +70,9 @@ def with_gap_sessions(df: DataFrame, key: Sequence[str], ts: str, gap_seconds: i
     head = F.when(F.col("_first_starts"), F.col("_first")).otherwise(F.col("_carry"))
     return (out.withColumn(alias, F.coalesce(F.col("_run_in"), head))
             .drop("_bucket", "_start_in", "_run_in", "_first", "_first_starts", "_carry"))
+
+
+def session_start(ts: str, until: str, limit: Column, ordered: WindowSpec) -> Column:
+    """``ts`` where it lies more than ``limit`` after the end of all earlier rows, else NULL; NULL for the first row."""
+    before = F.max(until).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    return F.when(F.col(ts) - before > limit, F.col(ts))

@@ -7,11 +7,11 @@ clock is spread over one task per day rather than one task in all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewerlens.functions.arith import ratio
-from viewerlens.operators.sequence import with_gap_sessions, with_previous
+from viewerlens.operators.sequence import session_start, with_gap_sessions, with_previous
 from viewerlens.plans.activity import CH, GM, trailing_window
 from viewerlens.plans.common import query_runner
 from viewerlens.plans.variety import genre_lookup
@@ -24,39 +24,34 @@ def _day() -> F.Column:
     return F.to_date("pulled_at")
 
 
-def instants_of(peeks: DataFrame) -> DataFrame:
-    """Per (channel, instant): rows, viewer sum and count, and peak viewers."""
-    return peeks.groupBy(CH, "pulled_at").agg(
-        F.count(F.lit(1)).alias("samples"), F.sum("viewers").alias("_vs"), F.count("viewers").alias("_vn"),
-        F.max("viewers").alias("_peak"))
+def stretches_of(peeks: DataFrame, gap_minutes: int) -> DataFrame:
+    """Per channel, day, run of samples without a longer gap, and game: first and last instant, and figures.
 
-
-def instant_games_of(peeks: DataFrame) -> DataFrame:
-    """Distinct (channel, instant, game) of rows with a game."""
-    return peeks.where(F.col(GM).isNotNull()).select(CH, "pulled_at", GM).distinct()
-
-
-def live_sessions_of_instants(inst: DataFrame, inst_games: DataFrame, gap_minutes: int) -> DataFrame:
-    """Sessions from per-instant figures: gaps of more than ``gap_minutes`` between instants split them.
-
-    Distinct games per session come from the (channel, instant, game) rows
-    joined to each instant's session, so every aggregate is a plain hash
-    aggregate with map-side combining.
+    The samples move once, to their channel's day; the far fewer stretches are all that later steps need.
     """
-    inst = with_gap_sessions(inst, [CH], "pulled_at", gap_minutes * 60, _day(), alias="started_at")
-    per = inst.groupBy(CH, "started_at").agg(
-        F.max("pulled_at").alias("ended_at"), F.sum("samples").alias("samples"),
-        F.sum("_vs").alias("_vs"), F.sum("_vn").alias("_vn"), F.max("_peak").alias("peak_viewers"))
-    games = (inst_games.join(inst.select(CH, "pulled_at", "started_at"), [CH, "pulled_at"])
-             .groupBy(CH, "started_at").agg(F.count_distinct(GM).alias("games")))
-    return (per.join(games, [CH, "started_at"], "left")
-            .select(CH, "started_at", "ended_at", "samples", ratio("_vs", "_vn").alias("avg_viewers"),
-                    "peak_viewers", F.coalesce("games", F.lit(0)).alias("games")))
+    day = Window.partitionBy(CH, "_day").orderBy("pulled_at")
+    start = session_start("pulled_at", "pulled_at", F.make_dt_interval(mins=F.lit(gap_minutes)), day)
+    runs = (peeks.select(CH, GM, "viewers", "pulled_at").withColumn("_day", _day()).withColumn("_start", start)
+            .withColumn("_run", F.max("_start").over(day.rowsBetween(Window.unboundedPreceding, 0))))
+    return runs.groupBy(CH, "_day", "_run", GM).agg(
+        F.min("pulled_at").alias("first_at"), F.max("pulled_at").alias("last_at"), F.count(F.lit(1)).alias("samples"),
+        F.sum("viewers").alias("_vs"), F.count("viewers").alias("_vn"), F.max("viewers").alias("_peak")).drop("_day", "_run")
+
+
+def sessions_of_stretches(stretches: DataFrame, gap_minutes: int) -> DataFrame:
+    """Sessions from stretches, which may overlap: gaps of more than ``gap_minutes`` between them split sessions."""
+    cut = with_gap_sessions(stretches, [CH], "first_at", gap_minutes * 60, F.to_date("first_at"), alias="started_at", until="last_at")
+    games = cut.groupBy(CH, "started_at", GM).agg(
+        F.max("last_at").alias("last_at"), F.sum("samples").alias("samples"), F.sum("_vs").alias("_vs"),
+        F.sum("_vn").alias("_vn"), F.max("_peak").alias("_peak"))
+    return games.groupBy(CH, "started_at").agg(
+        F.max("last_at").alias("ended_at"), F.sum("samples").alias("samples"),
+        ratio(F.sum("_vs"), F.sum("_vn")).alias("avg_viewers"), F.max("_peak").alias("peak_viewers"), F.count(GM).alias("games"))
 
 
 def sessions_of(peeks: DataFrame, gap_minutes: int) -> DataFrame:
     """One row per live session of each channel."""
-    return live_sessions_of_instants(instants_of(peeks), instant_games_of(peeks), gap_minutes)
+    return sessions_of_stretches(stretches_of(peeks, gap_minutes), gap_minutes)
 
 
 def live_sessions(t: SourceTables, s: ScoringSettings) -> DataFrame:

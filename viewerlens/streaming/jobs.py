@@ -17,7 +17,7 @@ from viewerlens import schemas
 from viewerlens.functions.arith import ratio, trunc_div
 from viewerlens.plans.activity import CH, GM
 from viewerlens.plans.loads import invalid_sample
-from viewerlens.plans.sessions import live_sessions_of_instants
+from viewerlens.plans.sessions import sessions_of_stretches
 from viewerlens.functions.time import floor_minutes
 from viewerlens.session import work_path
 from viewerlens.streaming.upsert import UpsertLog, run_to_end, sample_stream, start_upsert
@@ -126,10 +126,7 @@ def run_live_sessions(spark: SparkSession, src: StreamSource, root: str, gap_min
     log = UpsertLog(_path(root, "instant_games"), (CH, "pulled_at", GM))
     run_to_end(start_upsert(agg, log, _path(root, "_ckpt")))
     cur = log.current(spark, agg.schema)
-    inst = cur.groupBy(CH, "pulled_at").agg(F.sum("samples").alias("samples"), F.sum("_vs").alias("_vs"),
-                                            F.sum("_vn").alias("_vn"), F.max("_peak").alias("_peak"))
-    games = cur.where(F.col(GM).isNotNull()).select(CH, "pulled_at", GM)
-    return live_sessions_of_instants(inst, games, gap_minutes)
+    return sessions_of_stretches(cur.withColumn("last_at", F.col("pulled_at")).withColumnRenamed("pulled_at", "first_at"), gap_minutes)
 
 
 def _source(base_dir: str) -> StreamSource:
