@@ -1,5 +1,6 @@
 """Streaming jobs: a run over files arriving in two rounds equals the batch answer over all files."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -61,3 +62,17 @@ def test_no_samples_give_no_rows(spark, tmp_path, run):
     spark.createDataFrame([], schemas.STREAM_PEEKS).write.parquet(str(tmp_path / "empty"))
     for folder in ("none", "empty"):
         assert run(spark, jobs.StreamSource(str(tmp_path / folder)), str(tmp_path / f"{folder}-out")).count() == 0
+
+
+@pytest.mark.parametrize("run", [jobs.run_live_sessions])
+def test_streams_keep_no_state_per_key(spark, tmp_path, run):
+    at = dt.datetime(2024, 2, 1)
+    for minute, game in ((20, 2), (0, 1), (0, 1)):  # late and repeated readings, each in a batch of its own
+        row = (1, game, 5, at + dt.timedelta(minutes=minute), at + dt.timedelta(minutes=60))
+        spark.createDataFrame([row], schemas.STREAM_PEEKS).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        got = run(spark, jobs.StreamSource(str(tmp_path / "in")), str(tmp_path / "out"))
+    if run is jobs.run_live_sessions:
+        assert [(r.started_at, r.samples, r.games) for r in got.collect()] == [(at, 3, 2)]
+    else:
+        assert sorted(r.twitch_game_id for r in got.collect()) == [1, 2]
+    assert not [d for d, _, _ in os.walk(tmp_path / "out" / "_ckpt") if os.path.basename(d) == "state" and os.listdir(d)]

@@ -1,9 +1,7 @@
-"""Structured Streaming jobs over arriving viewer samples.
+"""Streaming jobs over arriving sample files.
 
-Each job keeps exact per-key state (no watermark: a late reading still
-counts, as the jobs promise) and writes every micro-batch's changed keys to an
-upsert log, a Parquet folder partitioned by batch id. Replaying a batch after a
-failure overwrites that batch's partition, so output is written exactly once;
-the checkpoint folder lets a stopped job resume where it left off. The current
-table is the newest row per key across the log.
+Each job logs every micro-batch's own figures in a Parquet folder partitioned by
+batch id and merges them when read, so a late reading still counts and the stream
+keeps no state that grows with its keys. Replaying a batch after a
+restart overwrites its own partition only, so results are the same as one run.
 """

@@ -10,17 +10,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewerlens import schemas
 from viewerlens.functions.arith import ratio, trunc_div
 from viewerlens.plans.activity import CH, GM
 from viewerlens.plans.loads import invalid_sample
-from viewerlens.plans.sessions import sessions_of_stretches
+from viewerlens.plans.sessions import sessions_of_stretches, stretches_of
 from viewerlens.functions.time import floor_minutes
 from viewerlens.session import work_path
-from viewerlens.streaming.upsert import UpsertLog, run_to_end, sample_stream, start_upsert
+from viewerlens.streaming.upsert import BatchLog, run_to_end, sample_stream, start_log
 
 FIELDS = schemas.STREAM_PEEKS.fieldNames()
 LONG_MAX = 9223372036854775807
@@ -41,40 +41,40 @@ def _path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def _logged(spark: SparkSession, src: StreamSource, log: BatchLog, checkpoint: str) -> DataFrame:
+    """Drain the source into ``log`` and read all that it holds."""
+    run_to_end(start_log(src.read(spark), log, checkpoint))
+    return log.read(spark, schemas.STREAM_PEEKS)
+
+
 def run_clean_ingest(spark: SparkSession, src: StreamSource, root: str) -> DataFrame:
     """Clean sample table: one row per (channel, instant), the earliest-ingested valid reading.
 
-    Ties on ``ingested_at`` keep the larger viewer count (NULL lowest). Invalid
+    Ties on ``ingested_at`` keep the larger viewer count (NULL lowest), then a known
+    game before none and the least game id. Invalid
     readings (negative viewers, arrival before reading) go to the quarantine
-    folder through their own append-only query.
+    folder through their own append-only query. Valid ones are appended as they
+    come; which of a key's readings counts is settled when the table is read.
     """
     stream = src.read(spark)
-    bad = invalid_sample(stream)
-    quarantine = (stream.where(bad).writeStream.format("parquet").outputMode("append")
+    quarantine = (stream.where(invalid_sample(stream)).writeStream.format("parquet").outputMode("append")
                   .option("path", _path(root, "quarantine"))
                   .option("checkpointLocation", _path(root, "_ckpt", "quarantine"))
                   .trigger(availableNow=True).start())
-    # min() over the struct picks the earliest ingest, then the largest viewers (NULL last),
-    # then a known game before none and the least game id.
-    rank_viewers = F.coalesce(-F.col("viewers"), F.lit(LONG_MAX))
-    best = F.min(F.struct(F.col("ingested_at").alias("_i"), rank_viewers.alias("_v"),
-                          F.col(GM).isNull().alias("_nog"), *[F.col(c) for c in FIELDS])).alias("_best")
-    agg = stream.where(~bad).groupBy(CH, "pulled_at").agg(best).select(*[F.col(f"_best.{c}").alias(c) for c in FIELDS])
-    log = UpsertLog(_path(root, "samples"), (CH, "pulled_at"))
-    q = start_upsert(agg, log, _path(root, "_ckpt", "samples"))
-    run_to_end(q)
+    log = BatchLog(_path(root, "samples"), lambda batch: batch.where(~invalid_sample(batch)))
+    samples = _logged(spark, src, log, _path(root, "_ckpt", "samples"))
     run_to_end(quarantine)
-    return log.current(spark, schemas.STREAM_PEEKS)
+    first = Window.partitionBy(CH, "pulled_at").orderBy("ingested_at", F.desc_nulls_last("viewers"), F.asc_nulls_last(GM))
+    return samples.withColumn("_again", F.lag(F.lit(True)).over(first)).where(F.col("_again").isNull()).select(*FIELDS)
 
 
 def run_channel_game_totals(spark: SparkSession, src: StreamSource, root: str) -> DataFrame:
     """Running samples, viewer sum and newest reading per (channel, game); whole hours on read."""
-    agg = src.read(spark).groupBy(CH, GM).agg(
+    log = BatchLog(_path(root, "totals"), lambda batch: batch.groupBy(CH, GM).agg(
         F.count(F.lit(1)).alias("samples"), F.sum("viewers").alias("viewer_sum"),
-        F.max("pulled_at").alias("last_pulled_at"))
-    log = UpsertLog(_path(root, "totals"), (CH, GM))
-    run_to_end(start_upsert(agg, log, _path(root, "_ckpt")))
-    cur = log.current(spark, agg.schema)
+        F.max("pulled_at").alias("last_pulled_at")))
+    cur = _logged(spark, src, log, _path(root, "_ckpt")).groupBy(CH, GM).agg(
+        F.sum("samples").alias("samples"), F.sum("viewer_sum").alias("viewer_sum"), F.max("last_pulled_at").alias("last_pulled_at"))
     return cur.select(CH, GM, "samples", "viewer_sum", trunc_div("viewer_sum", 6).alias("hours_watched"),
                       "last_pulled_at")
 
@@ -87,27 +87,24 @@ def run_live_now(spark: SparkSession, src: StreamSource, root: str) -> DataFrame
     latest = F.max(F.struct(F.col("pulled_at").alias("_p"), F.col("ingested_at").alias("_i"),
                             rank_viewers.alias("_v"), F.col(GM).isNotNull().alias("_hasg"),
                             (-F.col(GM)).alias("_ng"), F.col(GM).alias("_g"), F.col("viewers").alias("_raw")))
-    agg = src.read(spark).groupBy(CH).agg(latest.alias("_l")).select(
+    log = BatchLog(_path(root, "live_now"), lambda batch: batch.groupBy(CH).agg(latest.alias("_l")))
+    return _logged(spark, src, log, _path(root, "_ckpt")).groupBy(CH).agg(F.max("_l").alias("_l")).select(
         CH, F.col("_l._g").alias(GM), F.col("_l._raw").alias("viewers"), F.col("_l._p").alias("pulled_at"),
         F.col("_l._i").alias("ingested_at"))
-    log = UpsertLog(_path(root, "live_now"), (CH,))
-    run_to_end(start_upsert(agg, log, _path(root, "_ckpt")))
-    return log.current(spark, agg.schema)
 
 
 def run_hourly_game_viewers(spark: SparkSession, src: StreamSource, root: str) -> DataFrame:
     """Per clock hour of sample time and game: samples, distinct channels, viewer sum and mean.
 
-    State is kept per (hour, game, channel), so distinct channels stay exact as
+    Figures are logged per (hour, game, channel), so distinct channels stay exact as
     late rows arrive; the hour-level figures are summed when read.
     """
     hour = floor_minutes("pulled_at", 60).alias("window_start")
-    agg = src.read(spark).groupBy(hour, GM, CH).agg(
+    log = BatchLog(_path(root, "hour_game_channel"), lambda batch: batch.groupBy(hour, GM, CH).agg(
         F.count(F.lit(1)).alias("samples"), F.sum("viewers").alias("viewer_sum"),
-        F.count("viewers").alias("viewer_n"))
-    log = UpsertLog(_path(root, "hour_game_channel"), ("window_start", GM, CH))
-    run_to_end(start_upsert(agg, log, _path(root, "_ckpt")))
-    cur = log.current(spark, agg.schema)
+        F.count("viewers").alias("viewer_n")))
+    cur = _logged(spark, src, log, _path(root, "_ckpt")).groupBy("window_start", GM, CH).agg(
+        *[F.sum(c).alias(c) for c in ("samples", "viewer_sum", "viewer_n")])
     return cur.groupBy("window_start", GM).agg(
         F.sum("samples").alias("samples"), F.count(F.lit(1)).alias("channels"),
         F.sum("viewer_sum").alias("viewer_sum"), F.sum("viewer_n").alias("_vn")
@@ -115,18 +112,13 @@ def run_hourly_game_viewers(spark: SparkSession, src: StreamSource, root: str) -
 
 
 def run_live_sessions(spark: SparkSession, src: StreamSource, root: str, gap_minutes: int = 30) -> DataFrame:
-    """Live sessions from the stream: state per (channel, instant, game), sessions cut when read.
+    """Live sessions from the stream: every batch adds its stretches, sessions are cut when read.
 
-    A late reading updates its instant; cutting sessions over the current
-    instants lets it join or merge sessions reported earlier.
+    Cutting sessions over the stretches of all batches lets a late reading join or
+    merge sessions reported earlier.
     """
-    agg = src.read(spark).groupBy(CH, "pulled_at", GM).agg(
-        F.count(F.lit(1)).alias("samples"), F.sum("viewers").alias("_vs"), F.count("viewers").alias("_vn"),
-        F.max("viewers").alias("_peak"))
-    log = UpsertLog(_path(root, "instant_games"), (CH, "pulled_at", GM))
-    run_to_end(start_upsert(agg, log, _path(root, "_ckpt")))
-    cur = log.current(spark, agg.schema)
-    return sessions_of_stretches(cur.withColumn("last_at", F.col("pulled_at")).withColumnRenamed("pulled_at", "first_at"), gap_minutes)
+    log = BatchLog(_path(root, "stretches"), lambda batch: stretches_of(batch, gap_minutes))
+    return sessions_of_stretches(_logged(spark, src, log, _path(root, "_ckpt")), gap_minutes)
 
 
 def _source(base_dir: str) -> StreamSource:

@@ -1,8 +1,8 @@
-"""An upsert log fed by ``foreachBatch``, and its current view."""
+"""A log fed by ``foreachBatch`` with each batch's own figures, which are merged when read."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -14,31 +14,31 @@ BATCH = "_batch"
 
 
 @dataclass(frozen=True)
-class UpsertLog:
-    """Changed rows per micro-batch under ``path``; the newest row of each key is current."""
+class BatchLog:
+    """What ``figures`` makes of every micro-batch, under ``path``.
+
+    A batch is worked on by itself, so a stream keeps no state but its place in the
+    source; whoever reads the log merges the figures of its batches.
+    """
 
     path: str
-    key: tuple[str, ...]
+    figures: Callable[[DataFrame], DataFrame]
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Dynamic partition overwrite: a replayed batch replaces its own partition only.
-        (batch.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+        (self.figures(batch).withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH).parquet(self.path))
 
-    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """The newest row of each key; none while nothing has arrived. Keys compare NULL-safe, so a NULL key is a key of its own."""
-        logged = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """The figures of all batches of samples with ``schema``; none while nothing has arrived."""
+        logged = self.figures(spark.createDataFrame([], schema)).schema
         try:
-            log = spark.read.schema(logged).parquet(self.path)
+            return spark.read.schema(T.StructType([*logged, T.StructField(BATCH, T.LongType())])).parquet(self.path).drop(BATCH)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            log = spark.createDataFrame([], logged)
-        cols = [c for c in log.columns if c != BATCH]
-        # max_by combines on the map side: a key changed in every batch still costs one row per task.
-        newest = log.groupBy(*self.key).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_row"))
-        return newest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+            return spark.createDataFrame([], logged)
 
 
 def sample_stream(spark: SparkSession, source_dir: str, schema, file_glob: str | None = None,
@@ -60,8 +60,8 @@ def run_to_end(query) -> None:
         raise exc
 
 
-def start_upsert(agg: DataFrame, log: UpsertLog, checkpoint: str, available_now: bool = True):
-    writer = (agg.writeStream.outputMode("update")
+def start_log(stream: DataFrame, log: BatchLog, checkpoint: str, available_now: bool = True):
+    writer = (stream.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(log.write_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
