@@ -64,7 +64,7 @@ def test_no_samples_give_no_rows(spark, tmp_path, run):
         assert run(spark, jobs.StreamSource(str(tmp_path / folder)), str(tmp_path / f"{folder}-out")).count() == 0
 
 
-@pytest.mark.parametrize("run", [jobs.run_live_sessions])
+@pytest.mark.parametrize("run", [jobs.run_clean_ingest, jobs.run_live_sessions])
 def test_streams_keep_no_state_per_key(spark, tmp_path, run):
     at = dt.datetime(2024, 2, 1)
     for minute, game in ((20, 2), (0, 1), (0, 1)):  # late and repeated readings, each in a batch of its own
