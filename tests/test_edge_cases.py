@@ -10,7 +10,7 @@ from viewerlens.functions.labels import shooter_segment, variety_label
 from viewerlens.operators.quantiles import frequency_table, group_quartiles
 from viewerlens.operators.ranking import top_k_wide
 from viewerlens.operators.sequence import with_gap_sessions
-from viewerlens.plans import activity, loyalty, sessions, variety
+from viewerlens.plans import activity, loyalty, reports, sessions, variety
 from viewerlens.settings import ScoringSettings
 
 S = ScoringSettings()
@@ -153,3 +153,12 @@ def test_samples_shrink_to_stretches_before_sessions_are_cut(spark):
     for found in (stretches, parts):
         got = sorted((r.started_at, r.ended_at, r.samples, r.peak_viewers, r.games) for r in sessions.sessions_of_stretches(found, 30).collect())
         assert got == [(base, base + dt.timedelta(minutes=2870), 288, 2870, 3), (base + dt.timedelta(minutes=2910), base + dt.timedelta(minutes=2910), 1, 2910, 1)]
+
+
+def test_slot_viewers_hold_no_table_of_channels_before_samples_move(spark):
+    at = dt.datetime(2024, 2, 1, 10, 3)
+    rows = [(1, 1, 5, at, at), (1, 1, 9, at + dt.timedelta(minutes=2), at), (1, 1, None, at, at), (3, 1, 9, at, at), (4, 1, None, at, at),
+            (4, 1, None, at + dt.timedelta(minutes=10), at)]
+    got = reports.slot_platform_viewers(tables(spark, rows, [(1, "a", "en")], [(1, "G")]), S)
+    assert sorted(map(tuple, got.collect())) == [(dt.datetime(2024, 2, 1, 10), 3, 18, 1), (dt.datetime(2024, 2, 1, 10, 10), 1, None, None)]
+    assert "HashAggregate" not in got._jdf.queryExecution().executedPlan().toString()
