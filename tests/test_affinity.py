@@ -104,3 +104,10 @@ def test_next_titles_fill_up_with_common_ones(spark):
     got = {(r.twitch_channel_id, r.rank): r.title for r in next_titles(t.stream_peeks, t.games, dt.date(2024, 4, 1), k=3).collect()}
     assert got == {(1, 1): "t2", (1, 2): "t4", (1, 3): "t3", (2, 1): "t4", (2, 2): "t3", (3, 1): "t1", (3, 2): "t2", (4, 1): "t3", (4, 2): "t1", (4, 3): "t2"}
     assert next_titles(t.stream_peeks, t.games, dt.date(2020, 1, 1)).count() == 0
+
+
+def test_next_titles_are_the_same_for_catalogues_too_large_to_send(spark):
+    base = data_dir("sf0.001")
+    peeks, games = spark.read.parquet(f"{base}/specialist_peeks.parquet"), spark.read.parquet(f"{base}/games.parquet")
+    sent, joined = (sorted(map(tuple, next_titles(peeks, games, dt.date(2023, 11, 18), sent=n).collect())) for n in (4_000_000, 0))
+    assert sent == joined and sent

@@ -66,12 +66,13 @@ def similar_channels(t: SourceTables, s: ScoringSettings, search: NeighbourSearc
     return near.select(F.col("id").alias(CH), "rank", F.col("other").alias("similar_channel_id"), "similarity")
 
 
-def next_titles(peeks: DataFrame, games: DataFrame, until: dt.date, k: int = 10, related: int = 200) -> DataFrame:
+def next_titles(peeks: DataFrame, games: DataFrame, until: dt.date, k: int = 10, related: int = 200, sent: int = 4_000_000) -> DataFrame:
     """For each channel, the ``k`` titles it is likeliest to take up, of those it hasn't streamed before ``until``.
 
     A title counts by how closely it goes with each of the channel's titles: channels with both over the root of
     the product of each one's channels. Each title speaks for its ``related`` closest ones. Where these give a
-    channel fewer than ``k``, the titles with the most channels follow.
+    channel fewer than ``k``, the titles with the most channels follow. Up to ``sent`` pairs of close titles go to
+    every task; the pairs of a larger catalogue are joined by title.
     """
     checkpoint_dir(peeks.sparkSession)
     titles = title_numbers(games)
@@ -82,8 +83,18 @@ def next_titles(peeks: DataFrame, games: DataFrame, until: dt.date, k: int = 10,
     both = both.select("a", "b", "channels").unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"), "channels"))
     close = both.join(each.withColumnsRenamed({"title_id": "a", "n": "n_a"}), "a").join(each.withColumnsRenamed({"title_id": "b", "n": "n_b"}), "b")
     close = top_k_long(close.withColumn("weight", F.col("channels") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))), ["a"], "b", "weight", related)
-    scores = (streams.join(close.select(F.col("a").alias("title_id"), "b", "weight"), "title_id").groupBy(CH, F.col("b").alias("title_id"))
-              .agg(F.sum("weight").alias("score")).join(streams, [CH, "title_id"], "left_anti"))
+    # Every title is closest to itself, which marks those that a channel has streamed already.
+    own = each.select("title_id", F.col("title_id").alias("b"), F.lit(0).cast("long").alias("weight"))
+    # Whole numbers add up to the same score in any order, so that ties stay ties.
+    close = close.select(F.col("a").alias("title_id"), "b", (F.col("weight") * 2.0 ** 40).cast("long").alias("weight")).unionByName(own).checkpoint(eager=True)
+    if close.count() <= sent:
+        # Channels stay whole where they are, so that none of the scores they add up has to move.
+        whole = streams.repartition(int(peeks.sparkSession.conf.get("spark.sql.shuffle.partitions")), CH)
+        scored = whole.join(F.broadcast(close), "title_id")
+    else:
+        scored = streams.join(close, "title_id")
+    scores = (scored.groupBy(CH, "b").agg(F.sum("weight").alias("score"), F.bool_or(F.col("title_id") == F.col("b")).alias("streamed"))
+              .where(~F.col("streamed")).select(CH, F.col("b").alias("title_id"), "score"))
     best = top_k_long(scores, [CH], "title_id", "score", k).groupBy(CH).agg(
         F.array_sort(F.collect_list(F.struct("rank", "title_id"))).alias("_best")).select(CH, F.col("_best.title_id").alias("best"))
     # One entry for each title of the catalogue.
