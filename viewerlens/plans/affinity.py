@@ -85,7 +85,7 @@ def next_titles(peeks: DataFrame, games: DataFrame, until: dt.date, k: int = 10,
     close = top_k_long(close.withColumn("weight", F.col("channels") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))), ["a"], "b", "weight", related)
     # Every title is closest to itself, which marks those that a channel has streamed already.
     own = each.select("title_id", F.col("title_id").alias("b"), F.lit(0).cast("long").alias("weight"))
-    # Whole numbers add up to the same score in any order, so that ties stay ties.
+    # Whole numbers add up to the same score in any order; its last digits, where their rounding shows, are dropped, so that ties stay ties.
     close = close.select(F.col("a").alias("title_id"), "b", (F.col("weight") * 2.0 ** 40).cast("long").alias("weight")).unionByName(own).checkpoint(eager=True)
     if close.count() <= sent:
         # Channels stay whole where they are, so that none of the scores they add up has to move.
@@ -93,7 +93,7 @@ def next_titles(peeks: DataFrame, games: DataFrame, until: dt.date, k: int = 10,
         scored = whole.join(F.broadcast(close), "title_id")
     else:
         scored = streams.join(close, "title_id")
-    scores = (scored.groupBy(CH, "b").agg(F.sum("weight").alias("score"), F.bool_or(F.col("title_id") == F.col("b")).alias("streamed"))
+    scores = (scored.groupBy(CH, "b").agg(F.round(F.sum("weight") / 1024).alias("score"), F.bool_or(F.col("title_id") == F.col("b")).alias("streamed"))
               .where(~F.col("streamed")).select(CH, F.col("b").alias("title_id"), "score"))
     best = top_k_long(scores, [CH], "title_id", "score", k).groupBy(CH).agg(
         F.array_sort(F.collect_list(F.struct("rank", "title_id"))).alias("_best")).select(CH, F.col("_best.title_id").alias("best"))
