@@ -12,7 +12,7 @@ earlier occurrences in the text count beside its predicted probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewerlens.llm.context_mixing import CONTEXTS, OTHER, ContextMixer, Vocabulary
+from viewerlens.llm.context_mixing import CONTEXTS, DEPTH, OTHER, ContextMixer, Levels, Vocabulary, fitted
 from viewerlens.llm.context_mixing import SLOTS as MIXED_SLOTS
 from viewerlens.llm.scratch import written
 from viewerlens.llm.sketch import summed_vector
@@ -70,22 +70,28 @@ class SpellingModel:
         gate = (odds != 0).sum(axis=0) * 8 + places
         return gate, np.clip((self.weights[gate].T * odds).sum(axis=0), -7.99, 7.99)
 
-    def learn(self, words: list[bytes]) -> SpellingModel:
-        """Learn weights and map online from words that the counts hold; a word's own share in the counts is left out."""
-        for i in range(0, len(words), 100):
-            bit, slots, _ = self.bits(words[i:i + 100])
-            seen = np.stack([c[s] for c, s in zip(self.counts, slots)]).astype(np.float32)
-            np.put_along_axis(seen, np.broadcast_to(bit, slots.shape)[..., None], np.take_along_axis(
-                seen, np.broadcast_to(bit, slots.shape)[..., None], axis=2) - 1, axis=2)
-            odds = np.log((np.maximum(seen[..., 1], 0) + 0.2) / (np.maximum(seen[..., 0], 0) + 0.2))
-            gate, z = self._mix(odds, np.arange(len(bit)) % 8)
-            error = bit - 1 / (1 + np.exp(-z))
-            for k in range(len(ORDERS)):
-                step = np.bincount(gate, error * odds[k], len(self.weights))
-                self.weights[:, k] += 0.02 * step / np.sqrt(1 + np.bincount(gate, minlength=len(self.weights)))
-            at = np.rint((z + 8) / 16 * STEPS).astype(int)
-            hits, ones = (np.bincount(gate * (STEPS + 1) + at, w, self.map.size).reshape(self.map.shape) for w in (None, bit))
-            self.map += 0.02 * (ones - hits * self.map) / np.sqrt(1 + hits)
+    def levels(self) -> Levels:
+        return Levels(self.counts.astype(np.int64), 0.2, 6, 1.2)
+
+    @classmethod
+    def tally(cls, words: list[bytes], levels: Levels) -> np.ndarray:
+        """How often each combination of odds came before a 0 and a 1, by the bit's place in its byte."""
+        bit, slots, _ = cls.bits(words)
+        place = np.arange(len(bit)) % 8
+        return np.bincount(place * levels.size + levels.rows(slots, bit), minlength=8 * levels.size)
+
+    def fit(self, levels: Levels, table: np.ndarray) -> SpellingModel:
+        """Fit weights and map to a table of outcomes."""
+        for place, part in enumerate(table.reshape(8, -1)):
+            odds, zeros, ones = levels.outcomes(part)
+            known = (odds != 0).sum(axis=0)
+            for gate in range(place, len(self.weights), 8):
+                inside = known == gate // 8
+                self.weights[gate] = fitted(odds[:, inside], zeros[inside], ones[inside], self.weights[gate])
+            gate, z = self._mix(odds, place)
+            cell = gate * (STEPS + 1) + np.rint((z + 8) / 16 * STEPS).astype(int)
+            hits, hit = (np.bincount(cell, n, self.map.size).reshape(self.map.shape) for n in (zeros + ones, ones))
+            self.map = (hit + 20 * self.map) / (hits + 20)
         return self
 
     def log10(self, words: list[bytes]) -> np.ndarray:
@@ -105,19 +111,15 @@ class SpellingModel:
 
 @dataclass(frozen=True)
 class CorpusModel:
-    """Settings: how many frequent words every task holds, how many have codes, and what the mixers learn from.
+    """Settings: how many frequent words every task holds, and how many have codes.
 
-    Other words are looked up by a join, whatever their number. Counts cover the whole corpus.
-    The weights of the mixers alone are fitted on samples, taken by hash order: those of spelling
-    on at most ``lessons`` words, those of running text on at most ``lesson_texts`` texts of up to
-    ``lesson_length`` characters. The prediction counts as much as ``inertia`` words of the text itself.
+    Other words are looked up by a join, whatever their number. Counts and the weights of the
+    mixers come from the whole corpus: those of spelling from all its distinct words, those of running
+    text from all texts. The prediction counts as much as ``inertia`` words of the text itself.
     """
 
     frequent: int = 200_000
     coded: int = 8_192
-    lessons: int = 20_000
-    lesson_texts: int = 200
-    lesson_length: int = 10_000
     inertia: float = 200.0
 
     def scores(self, docs: DataFrame) -> DataFrame:
@@ -136,16 +138,20 @@ class CorpusModel:
         total, distinct, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
         total, distinct = total + ends, distinct + (ends > 0)
 
-        def spelled(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            sums = np.zeros(len(ORDERS) * SLOTS * 2, np.int64)
-            for batch in batches:
-                part = batch.column("word").to_pylist()
-                for i in range(0, len(part), 10_000):
-                    sums += SpellingModel.count(part[i:i + 10_000])
-            return sums
-
-        model = SpellingModel(summed_vector(words.select("word"), len(ORDERS) * SLOTS * 2, spelled))
-        model.learn([bytes(r["word"]) for r in words.orderBy(F.hash("hash"), "hash").select("word").limit(self.lessons).collect()])
+        def spelled(length: int, count: Callable[[list[bytes]], np.ndarray]) -> np.ndarray:
+            def sums(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+                total = np.zeros(length, np.int64)
+                for batch in batches:
+                    part = batch.column("word").to_pylist()
+                    for i in range(0, len(part), 10_000):
+                        total += count(part[i:i + 10_000])
+                return total
+            return summed_vector(words.select("word"), length, sums)
+
+        model = SpellingModel(spelled(len(ORDERS) * SLOTS * 2, SpellingModel.count))
+        levels = model.levels()
+        told = docs.sparkSession.sparkContext.broadcast(levels)
+        model.fit(levels, spelled(8 * levels.size, lambda part: SpellingModel.tally(part, told.value)))
         codes = words.orderBy(F.desc("n"), "hash").limit(self.coded).select("hash", "n").toArrow()
         coded = codes["n"].to_numpy()
         others = max(0, total - ends - int(coded.sum()))
@@ -215,21 +221,20 @@ class CorpusModel:
         return scored.withColumn("bits_per_byte", -F.col("score") / np.log10(2) / (F.col("n_bytes") + 1)).drop("n_bytes")
 
     def _mixer(self, docs: DataFrame, vocabulary: Vocabulary) -> ContextMixer:
-        """The model of running text: counts over all of ``docs``, and weights fitted on some of them."""
-        def read(texts: pa.Array) -> np.ndarray:
-            split = split_words(texts, lower=True)
-            return vocabulary.tokens(split, split.hashes())
-
-        def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            sums = np.zeros(CONTEXTS * MIXED_SLOTS * 2, np.int64)
-            for batch in slices(batches):
-                vocabulary.count(read(batch.column("text")), sums)
-            return sums
-
-        counts = summed_vector(docs.select("text"), CONTEXTS * MIXED_SLOTS * 2, count)
-        mixer = ContextMixer(vocabulary, counts)
-        lessons = docs.select("text").where(F.length("text") <= self.lesson_length).orderBy(F.xxhash64("text"), "text").limit(self.lesson_texts)
-        mixer.learn(read(lessons.toArrow()["text"].combine_chunks()), counts)
+        """The model of running text: counts and weights from all of ``docs``."""
+        def summed(length: int, add: Callable[[np.ndarray, np.ndarray], None]) -> np.ndarray:
+            def sums(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+                total = np.zeros(length, np.int64)
+                for batch in slices(batches):
+                    split = split_words(batch.column("text"), lower=True)
+                    add(vocabulary.tokens(split, split.hashes()), total)
+                return total
+            return summed_vector(docs.select("text"), length, sums)
+
+        counts = summed(CONTEXTS * MIXED_SLOTS * 2, vocabulary.count)
+        mixer, levels = ContextMixer(vocabulary, counts), ContextMixer.levels(counts)
+        told = docs.sparkSession.sparkContext.broadcast(levels)
+        mixer.fit(levels, summed(DEPTH * levels.size, lambda tokens, table: vocabulary.tally(tokens, told.value, table)))
         return mixer
 
 
