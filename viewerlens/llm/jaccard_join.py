@@ -8,7 +8,11 @@ With d(x, y) = 1 - |x & y| / |x | y| and the join radius r = 1 - threshold:
   x & y, as it keeps at least ``threshold`` of either. The distance from x to the
   nearest subset of x in the region of its i-th shingle is i / |x|. So x is copied
   into each region within r of it, its first floor(r |x|) + 1 or fewer, and every
-  linked pair meets in the region of its common part.
+  linked pair meets in the region of its common part. With an eighth of its shingles more,
+  a linked pair meets in about a tenth of its shingles' regions.
+* **Exact order.** Most sets meet others in fewer regions and leave here. The rest are dealt anew, with
+  shingles in the order of their exact counts. Where two sets first meet, all that is left of either
+  bounds what they have in common, so the few shingles that make a changed copy differ tell it apart.
 * **Recursion.** A region elects a pivot document and measures its sets against it. Sets within r of the pivot
   are linked through it and need no comparison among themselves. Sets that remain
   in other components become pivots in turn, and the triangle inequality leaves out
@@ -38,6 +42,7 @@ SKETCH = 1 << 20
 BUCKET_ENTRIES = 250_000
 GROUP_VALUES = 500_000
 MARKS = 2048
+EXTRA = 8  # one in so many shingles is a region beyond those that a linked pair needs to meet once
 
 
 @dataclass(frozen=True)
@@ -59,16 +64,21 @@ class JaccardJoin:
                    .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"),
                         F.first("cells").alias("cells"), F.first("wide").alias("wide")))
         entries = described.agg(F.coalesce(F.sum(F.size("cells")), F.lit(0))).first()[0]
-        met = written(self._regions(classes, 1 + entries // BUCKET_ENTRIES), "regions")
-        members = met.unionByName(classes.select(F.explode("wide").alias("cell"), "id", "n"))
-        members = written(members, "members")
-        ids = written(members.select(F.col("id").alias("doc_id")).distinct(), "ids")
+        # Regions that may be too large to meet in one task count as shared.
+        met = self._regions(classes, 1 + entries // BUCKET_ENTRIES).select("id", "shared", F.lit(None).cast("long").alias("n"))
+        met = met.union(classes.select("id", F.size("wide").cast("long"), "n")).groupBy("id").agg(F.sum("shared").alias("shared"), F.min("n").alias("n"))
+        ids = written(met.where(f"shared > ({self.percent} * n + 99) div 100 div {EXTRA}").select(F.col("id").alias("doc_id")), "ids")
         sets = written(self._sets(docs.select("doc_id", "text").join(few(ids), "doc_id")), "sets")
-        # First each set meets the smallest that it shares a region with. This joins most groups of near copies.
-        heads = written(members.groupBy("cell").agg(F.min(F.struct("id", "n")).alias("p")), "heads")
-        first = members.join(heads, "cell").where("id > p.id").where(self._sized("n", "p.n")).groupBy(F.col("id").alias("b")).agg(
-            F.min(F.struct(F.col("p.id").alias("a"), F.col("p.n").alias("na"), F.col("n").alias("nb"))).alias("p"))
+        members = written(self._ordered(sets), "ordered")
+        # The set with the least before a region's shingle is the least changed of its copies. Each set first meets one of these,
+        # which joins most groups of near copies. Sets too far from even the smallest of a region leave it.
+        heads = written(members.groupBy("cell").agg(F.min(F.struct(F.expr("n - left").alias("before"), "id", "n", "left")).alias("p"),
+                                                    F.min("n").alias("least"), F.count("*").alias("k")).where("k > 1").drop("k"), "heads")
+        members = written(members.join(heads, "cell").where(self._reached("n", "left", "least", "left")), "members")
+        first = members.where("id <> p.id").where(self._reached("n", "left", "p.n", "p.left")).groupBy(F.col("id").alias("b")).agg(
+            F.min(F.struct("p.before", F.col("p.id").alias("a"), F.col("p.n").alias("na"), F.col("n").alias("nb"))).alias("p"))
         links = written(self._measure(first.select("p.a", "b", "p.na", "p.nb"), sets).where(self._linked()).select("a", "b"), "links")
+        members = members.select("cell", "id", "n", "left")
         return described.select("doc_id", "set_id", "n_shingles"), self._recurse(members, sets, links)
 
     def components(self, docs: DataFrame) -> DataFrame:
@@ -101,9 +111,9 @@ class JaccardJoin:
         several = rows.join(repeated, "doc_id", "left_semi").withColumn("_row", F.row_number().over(least)).where("_row = 1")
         return rows.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(several.select(docs.columns))
 
-    def _sized(self, a: str, b: str) -> str:
-        """Whether two sets' sizes allow a link."""
-        return f"100 * least({a}, {b}) >= {self.percent} * greatest({a}, {b})"
+    def _reached(self, n: str, left: str, p_n: str, p_left: str) -> str:
+        """Whether sets of sizes ``n`` and ``p_n`` may be linked if the first shingle they share leaves so many of each, itself included."""
+        return f"100 * least({left}, {p_left}) >= {self.percent} * ({n} + {p_n} - least({left}, {p_left}))"
 
     def _linked(self):
         return F.expr(f"100 * common >= {self.percent} * (na + nb - common)")
@@ -132,7 +142,7 @@ class JaccardJoin:
                 cells, wide = [], []
                 for s in sets:
                     often = seen[(s % np.uint64(SKETCH)).astype(np.int64)]
-                    first = np.argsort(often, kind="stable")[:len(s) - -(-percent * len(s) // 100) + 1]
+                    first = np.argsort(often, kind="stable")[:len(s) - -(-percent * len(s) // 100) + 1 + len(s) // EXTRA]
                     cells.append(s[first[often[first] <= frequent]])
                     wide.append(s[first[often[first] > frequent]])
                 yield pa.record_batch({
@@ -144,35 +154,39 @@ class JaccardJoin:
         return docs.mapInArrow(describe, "doc_id long, set_id binary, n_shingles long, cells array<bigint>, wide array<bigint>")
 
     def _regions(self, classes: DataFrame, buckets: int) -> DataFrame:
-        """``(cell, id, n)`` of all regions that several sets are in, one of each in a bucket that have the same sets."""
+        """``(id, shared)``: in how many regions of a bucket each set meets others."""
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 cells, lengths = flat_lists(batch.column("cells"))
-                ids, sizes = (np.repeat(batch.column(c).to_numpy(), lengths) for c in ("id", "n"))
+                ids = np.repeat(batch.column("id").to_numpy(), lengths)
                 bucket = (mix(cells.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
                 parts = np.split(order, cuts[1:]) if len(order) else []
                 yield pa.record_batch({"bucket": pa.array(bucket[order[cuts]], pa.int64())} | {
-                    k: long_lists([v[p].view(np.uint64) for p in parts]) for k, v in (("cells", cells), ("ids", ids), ("sizes", sizes))})
+                    k: long_lists([v[p].view(np.uint64) for p in parts]) for k, v in (("cells", cells), ("ids", ids))})
 
         def meet(table: pa.Table) -> pa.Table:
-            cell, one, size = (flat_lists(table[c])[0] for c in ("cells", "ids", "sizes"))
-            order = np.lexsort((one, cell))
-            cell, one, size = cell[order], one[order], size[order]
-            at = np.flatnonzero(np.diff(cell, prepend=cell[0] - 1 if cell[0] > -2**63 else 1)) if len(cell) else np.zeros(0, int)
-            run = np.diff(at, append=len(cell))
-            at, run = at[run > 1], run[run > 1]
-            if len(at):  # regions with the same sets need one look
-                prefix = np.concatenate([[np.uint64(0)], np.cumsum(mix(mix(one.view(np.uint64)) + np.uint64(1)))])
-                who = prefix[at + run] - prefix[at]
-                _, keep = np.unique(np.stack([who, run.astype(np.uint64)]), axis=1, return_index=True)
-                at, run = at[keep], run[keep]
-            rows = np.repeat(at - np.cumsum(run) + run, run) + np.arange(run.sum())
-            return pa.table({"cell": cell[rows], "id": one[rows], "n": size[rows]})
-
-        return (classes.select("id", "n", "cells").mapInArrow(deal, "bucket long, cells array<bigint>, ids array<bigint>, sizes array<bigint>")
-                .groupBy("bucket").applyInArrow(meet, "cell long, id long, n long"))
+            cell, one = (flat_lists(table[c])[0] for c in ("cells", "ids"))
+            order = np.argsort(cell, kind="stable")
+            same = np.diff(cell[order]) == 0
+            found, shared = np.unique(one[order[np.append(same, False) | np.append(False, same)]] if len(cell) else one, return_counts=True)
+            return pa.table({"id": found, "shared": shared})
+
+        return (classes.select("id", "cells").mapInArrow(deal, "bucket long, cells array<bigint>, ids array<bigint>")
+                .groupBy("bucket").applyInArrow(meet, "id long, shared long"))
+
+    def _ordered(self, sets: DataFrame) -> DataFrame:
+        """``(cell, id, n, left)``: the regions of all ``sets``, their shingles ordered by exact counts, rare ones first.
+
+        ``left`` counts a set's shingles from the region's own to the last. Shingles of one set alone come
+        first and are no regions. Texts that repeat an id have their shingles counted together, which only raises ``left``.
+        """
+        told = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("cell"))
+        often = told.groupBy("cell").agg(F.count("*").alias("often")).where("often > 1")
+        last_first = Window.partitionBy("id").orderBy(F.desc("often"), F.desc("cell"))
+        return (told.join(often, "cell").withColumn("left", F.dense_rank().over(last_first))
+                .where(f"100 * left >= {self.percent} * n").select("cell", "id", "n", "left"))
 
     def _sets(self, docs: DataFrame) -> DataFrame:
         """``(id, shingles, marks)`` of the given documents; the marks are bits that the shingles set."""
@@ -235,7 +249,7 @@ class JaccardJoin:
         return hubs.union(rest).groupBy("a", "part").applyInArrow(common, "a long, b long, na long, nb long, common long")
 
     def _recurse(self, members: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
-        """Join the regions ``(cell, id, n)`` by way of pivot documents until no set is left to compare.
+        """Join the regions ``(cell, id, n, left)`` by way of pivot documents until no set is left to compare.
 
         A region is finished when its sets are of one component. Otherwise the sets outside
         its largest component become pivots, more in each round, and leave the region
@@ -254,9 +268,9 @@ class JaccardJoin:
                 return links
             slot = F.expr(f"pmod(xxhash64(id), {pivots_each})")
             pivots = written(members.where("component <> most").groupBy("cell", slot.alias("slot"))
-                             .agg(F.min(F.struct("id", "n", "far", "component")).alias("p"))
-                             .select("cell", *(F.col(f"p.{c}").alias(f"p_{c}") for c in ("id", "n", "far", "component"))), "pivots")
-            pairs = members.join(pivots, "cell").where("component <> p_component").where(self._sized("n", "p_n")).where(
+                             .agg(F.min(F.struct("id", "n", "left", "far", "component")).alias("p"))
+                             .select("cell", *(F.col(f"p.{c}").alias(f"p_{c}") for c in ("id", "n", "left", "far", "component"))), "pivots")
+            pairs = members.join(pivots, "cell").where("component <> p_component").where(self._reached("n", "left", "p_n", "p_left")).where(
                 f"not coalesce(abs(far - p_far) > {radius}, false)")
             pairs = pairs.select(F.col("p_id").alias("a"), F.col("id").alias("b"), F.col("p_n").alias("na"), F.col("n").alias("nb"))
             found = written(self._measure(pairs.distinct(), sets), "measured")
@@ -266,8 +280,8 @@ class JaccardJoin:
                 rest = rest.drop("far")
                 far = found.select(F.col("a").alias("p_id"), F.col("b").alias("id"), F.expr("1 - common / (na + nb - common)").alias("d"))
                 rest = rest.join(pivots.select("cell", "p_id"), "cell").join(far.groupBy("p_id", "id").agg(F.min("d").alias("far")), ["p_id", "id"], "left").select(
-                    "cell", "id", "n", "far")
-            members, pivots_each = rest.select("cell", "id", "n", "far"), pivots_each * 16
+                    "cell", "id", "n", "left", "far")
+            members, pivots_each = rest.select("cell", "id", "n", "left", "far"), pivots_each * 16
 
 
 def document_components_query(spark: SparkSession, base_dir: str) -> DataFrame:
