@@ -239,7 +239,9 @@ class SecretScan:
             return total
 
         size = sum(p.size for p in start.parts)
-        sums = summed_vector(dealt.groupBy("part").applyInArrow(learn, "values array<bigint>"), size + 1, added)
+        # Written between learning and adding up, as a task would else keep two Python workers in memory.
+        learnt = written(dealt.groupBy("part").applyInArrow(learn, "values array<bigint>"), "learnt")
+        sums = summed_vector(learnt, size + 1, added)
         network = copy.deepcopy(start)
         cuts = np.cumsum([p.size for p in start.parts])[:-1]
         network.parts = [v.reshape(p.shape) for v, p in zip(np.split(sums[:-1] / SCALE / sums[-1], cuts), start.parts)]
