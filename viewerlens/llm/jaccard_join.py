@@ -39,7 +39,7 @@ from viewerlens.llm.sketch import summed_vector
 from viewerlens.llm.text import flat_lists, long_lists, mix, shingle_sets, slices, split_words
 
 SKETCH = 1 << 20
-BUCKET_ENTRIES = 250_000
+BUCKET_ENTRIES = 500_000
 GROUP_VALUES = 500_000
 MARKS = 2048
 EXTRA = 8  # one in so many shingles is a region beyond those that a linked pair needs to meet once
@@ -154,27 +154,38 @@ class JaccardJoin:
         return docs.mapInArrow(describe, "doc_id long, set_id binary, n_shingles long, cells array<bigint>, wide array<bigint>")
 
     def _regions(self, classes: DataFrame, buckets: int) -> DataFrame:
-        """``(id, shared)``: in how many regions of a bucket each set meets others."""
+        """``(id, shared)``: in how many regions each set meets others, for those that meet any.
+
+        Regions are dealt to buckets by their pivot, and the sets found to meet there to fewer buckets by id, always
+        as lists. So what travels back is one id for each region of a set, whatever the number of buckets.
+        """
+        def dealt(keys: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+            bucket = (mix(keys.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+            parts = np.split(order, cuts[1:]) if len(order) else []
+            return pa.record_batch({"bucket": pa.array(bucket[order[cuts]], pa.int64())} | {
+                k: long_lists([v[p].view(np.uint64) for p in parts]) for k, v in columns.items()})
+
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 cells, lengths = flat_lists(batch.column("cells"))
-                ids = np.repeat(batch.column("id").to_numpy(), lengths)
-                bucket = (mix(cells.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-                parts = np.split(order, cuts[1:]) if len(order) else []
-                yield pa.record_batch({"bucket": pa.array(bucket[order[cuts]], pa.int64())} | {
-                    k: long_lists([v[p].view(np.uint64) for p in parts]) for k, v in (("cells", cells), ("ids", ids))})
+                yield dealt(cells, buckets, cells=cells, ids=np.repeat(batch.column("id").to_numpy(), lengths))
 
         def meet(table: pa.Table) -> pa.Table:
             cell, one = (flat_lists(table[c])[0] for c in ("cells", "ids"))
             order = np.argsort(cell, kind="stable")
             same = np.diff(cell[order]) == 0
-            found, shared = np.unique(one[order[np.append(same, False) | np.append(False, same)]] if len(cell) else one, return_counts=True)
+            ids = np.sort(one[order[np.append(same, False) | np.append(False, same)]] if len(cell) else one)
+            return pa.Table.from_batches([dealt(ids, 1 + buckets // 8, ids=ids)])
+
+        def count(table: pa.Table) -> pa.Table:
+            found, shared = np.unique(flat_lists(table["ids"])[0], return_counts=True)
             return pa.table({"id": found, "shared": shared})
 
         return (classes.select("id", "cells").mapInArrow(deal, "bucket long, cells array<bigint>, ids array<bigint>")
-                .groupBy("bucket").applyInArrow(meet, "id long, shared long"))
+                .groupBy("bucket").applyInArrow(meet, "bucket long, ids array<bigint>")
+                .groupBy("bucket").applyInArrow(count, "id long, shared long"))
 
     def _ordered(self, sets: DataFrame) -> DataFrame:
         """``(cell, id, n, left)``: the regions of all ``sets``, their shingles ordered by exact counts, rare ones first.
