@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from viewerlens.llm.text import Words, mix
+from viewerlens.llm.text import HashTable, Words, mix
 
 CONTEXTS = 3
 SLOTS = 1 << 18
@@ -87,13 +87,13 @@ class Vocabulary:
         self.common = np.zeros(len(weight), bool)
         self.common[order[:common]] = True
         self.common[[END, OTHER]] = True, False
-        self.place = np.argsort(hashes, kind="stable")
-        self.hashes = hashes[self.place]
+        order = np.argsort(hashes, kind="stable")
+        self.table, self.entry = HashTable(hashes[order]), np.append(order + 2, OTHER)
 
     def tokens(self, words: Words, hashes: np.ndarray) -> np.ndarray:
         """Vocabulary entries of all words, with an end after each text and one before the first."""
-        at = np.minimum(np.searchsorted(self.hashes, hashes), max(0, len(self.hashes) - 1))
-        found = np.where(self.hashes[at] == hashes, self.place[at] + 2, OTHER) if len(self.hashes) else np.full(len(hashes), OTHER)
+        at, hit = self.table.find(hashes)
+        found = np.where(hit, self.entry[at], OTHER)
         return np.concatenate([[END], np.insert(found, words.first[1:], END)])
 
     def chunks(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, Iterator[tuple[int, np.ndarray, np.ndarray]]]]:
@@ -183,13 +183,15 @@ class ContextMixer:
         """The log10 probability of every token but the first, given those before it."""
         out = np.zeros(len(tokens) - 1)
         for places, steps in self.vocabulary.chunks(tokens):
-            total = np.zeros(len(places))
+            total, doubt = np.zeros(len(places)), np.ones(len(places))  # the logarithm is taken of several bits' product
             for depth, bit, slots in steps:
                 odds = np.empty(slots.shape, np.float32)
                 for k in range(CONTEXTS):
                     self.odds[k].take(slots[k], out=odds[k], mode="clip")
                 _, z, cell = self._mixed(depth, odds)
                 z = (z + self.map[depth].take(cell, mode="clip")) * (1 - 2 * bit).astype(np.float32)
-                total[:len(z)] -= np.log1p(np.exp(z))
-            out[places] = total
+                doubt[:len(z)] += doubt[:len(z)] * np.exp(z)
+                if depth == DEPTH // 2:
+                    total, doubt = -np.log(doubt), np.ones(len(places))
+            out[places] = total - np.log(doubt)
         return out / np.log(10)

@@ -24,11 +24,12 @@ from viewerlens.llm.context_mixing import CONTEXTS, DEPTH, OTHER, ContextMixer,
 from viewerlens.llm.context_mixing import SLOTS as MIXED_SLOTS
 from viewerlens.llm.scratch import written
 from viewerlens.llm.sketch import summed_vector
-from viewerlens.llm.text import mix, slices, split_words
+from viewerlens.llm.text import HashTable, mix, slices, split_words
 
 ORDERS = (1, 2, 3, 5)
 SLOTS = 1 << 18
 STEPS = 24
+HELD_WORDS = 1_000_000  # counts of words that a task gathers before it passes them on
 _END = 10  # ends the spelling of a word; no word has this byte
 
 
@@ -166,24 +167,25 @@ class CorpusModel:
 
         words = written(words.mapInArrow(spell, "hash long, n long, spelling double"), "spelled-words")
         often = 0 if distinct <= self.frequent else words.agg(F.percentile_approx("n", 1 - self.frequent / distinct, 10_000)).first()[0]
-        table = words.where(F.col("n") > often).toArrow().sort_by("hash")
-        known = docs.sparkSession.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("hash", "n", "spelling")))
+        hashes, *known = (column.to_numpy() for column in words.where(F.col("n") > often).select("hash", "n", "spelling").toArrow())
+        order = np.argsort(hashes.view(np.uint64))
+        known = docs.sparkSession.sparkContext.broadcast((HashTable(hashes.view(np.uint64)[order]), *(column[order] for column in known)))
         base = lambda n: np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
         inertia = self.inertia
         among_others = lambda n, spelling: (1 - new) * n / max(others, 1) + new * 10.0 ** spelling
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hashes, counts, spellings = known.value
+            table, counts, spellings = known.value
             for batch in slices(batches):
                 split = split_words(batch.column("text"), lower=True)
-                h = split.hashes().view(np.int64)
+                hashes = split.hashes()
+                h = hashes.view(np.int64)
                 text = np.repeat(np.arange(len(batch)), np.diff(split.first))
-                at = np.minimum(np.searchsorted(hashes, h), max(0, len(hashes) - 1))
-                hit = hashes[at] == h if len(hashes) else np.zeros(len(h), bool)
+                at, hit = table.find(hashes)
                 at = at[hit]
                 rare = np.flatnonzero(~hit)
                 before = earlier(h ^ mix(text.astype(np.uint64) + np.uint64(1)).view(np.int64))
-                tokens = mixer.value.vocabulary.tokens(split, h.view(np.uint64))
+                tokens = mixer.value.vocabulary.tokens(split, hashes)
                 predicted, word = mixer.value.log10(tokens), np.arange(len(h)) + text
                 ends_at = split.first[1:] + np.arange(len(batch))
                 chance, coded = 10.0 ** predicted[word], tokens[1:][word] != OTHER
@@ -196,7 +198,7 @@ class CorpusModel:
                 # Words of documents learnt from are all in the table of words; others may have to be spelled here.
                 strange = rare[batch.column("held_out").to_numpy(zero_copy_only=False)[text[rare]]]
                 own = np.full(len(h), np.nan)
-                own[strange] = shared.value.log10([split.word(i) for i in strange])
+                own[strange] = shared.value.log10(split.words(strange).to_pylist())
                 offsets = pa.array(np.searchsorted(rare, split.first), pa.int32())
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"), "n_bytes": pa.array(np.bincount(text, split.ends - split.starts + 1, len(batch)).astype(np.int64)),
@@ -249,10 +251,22 @@ def earlier(keys: np.ndarray) -> np.ndarray:
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words of each few MB of text with their counts."""
+    def counted(found: list[tuple[np.ndarray, np.ndarray, pa.Array]]) -> pa.RecordBatch:
+        hashes, counts, words = zip(*found)
+        h, first, same = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        n = np.bincount(same, np.concatenate(counts), len(h)).astype(np.int64)
+        return pa.record_batch({"hash": pa.array(h.view(np.int64)), "word": pa.concat_arrays(words).take(pa.array(first)), "n": pa.array(n)})
+
+    found = []
     for batch in slices(batches):
         split = split_words(batch.column("text"), lower=True)
         h, first, n = np.unique(split.hashes(), return_index=True, return_counts=True)
-        yield pa.record_batch({"hash": pa.array(h.view(np.int64)), "word": pa.array([split.word(i) for i in first], pa.binary()), "n": pa.array(n, pa.int64())})
+        found.append((h, n, split.words(first)))
+        if sum(len(h) for h, *_ in found) >= HELD_WORDS:
+            yield counted(found)
+            found = []
+    if found:
+        yield counted(found)
 
 
 def language_scores_query(spark: SparkSession, base_dir: str) -> DataFrame:

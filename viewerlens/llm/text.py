@@ -22,8 +22,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 LETTER_BREAKS = np.array([b < 0x80 and not chr(b).isalpha() for b in range(256)])
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A"):ord("Z") + 1] += 32
+_LOWER = bytes(range(256)).lower()
 _M1, _M2, _M3 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 _ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -61,8 +60,31 @@ class Words:
             left, at, rest = left[more], at[more] + 8, rest[more] - 8
         return h
 
-    def word(self, i: int) -> bytes:
-        return self.data[self.starts[i]:self.ends[i]].tobytes()
+    def words(self, at: np.ndarray) -> pa.Array:
+        """The words at the given places, as one Arrow column of bytes."""
+        length = self.ends[at] - self.starts[at]
+        offsets = np.concatenate([[0], np.cumsum(length)])
+        data = self.data[np.repeat(self.starts[at] - offsets[:-1], length) + np.arange(offsets[-1])]
+        return pa.Array.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.binary())
+
+
+class HashTable:
+    """Finds 64-bit hashes among distinct ones in ascending order, mostly at the first place that it looks at."""
+
+    def __init__(self, hashes: np.ndarray):
+        bits = (4 * len(hashes)).bit_length() + 1
+        self.size, self.shift = len(hashes), np.uint64(64 - bits)
+        self.first = np.searchsorted(hashes, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+        self.hashes = np.append(hashes, _ALL)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each hash, and whether it is there at all; if not, its place may be the table's size."""
+        at = self.first[hashes >> self.shift]
+        left = np.flatnonzero(self.hashes[at] < hashes)
+        while len(left):
+            at[left] += 1
+            left = left[self.hashes[at[left]] < hashes[left]]
+        return at, (self.hashes[at] == hashes) & (at < self.size)
 
 
 def split_words(texts: pa.Array, lower: bool = False, breaks: np.ndarray = _SEPARATOR) -> Words:
@@ -76,8 +98,8 @@ def split_words(texts: pa.Array, lower: bool = False, breaks: np.ndarray = _SEPA
     data = np.frombuffer(raw, np.uint8)[offsets[0]:offsets[-1]] if raw else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
     if lower:
-        data = _LOWER[data]
-    inside = ~breaks[data]
+        data = np.frombuffer(data.tobytes().translate(_LOWER), np.uint8)
+    inside = np.frombuffer(data.tobytes().translate((~breaks).tobytes()), bool)
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
